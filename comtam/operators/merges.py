@@ -49,10 +49,27 @@ def merge_insert_only(target: DataFrame, source: DataFrame, keys: Sequence[str])
     return source.join(target.select(*keys).distinct(), keys, "left_anti")
 
 
-def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], check_duplicates: bool = True) -> DataFrame:
-    """Matched rows replaced, new rows added, the rest kept."""
+def assert_unique_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``source`` unchanged, but the job that reads it fails if a key occurs
+    twice — the check rides along with the write instead of costing a pass."""
+    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    checked = source.withColumn("_key_rows", n)
+    return checked.where(
+        F.assert_true(F.col("_key_rows") == 1, F.lit("merge source has duplicate keys")).isNull()
+    ).drop("_key_rows")
+
+
+def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], check_duplicates: str | bool = True) -> DataFrame:
+    """Matched rows replaced, new rows added, the rest kept.
+
+    Duplicate source keys are rejected: ``check_duplicates=True`` raises
+    :class:`DuplicateKeyError` before returning; ``"inline"`` makes the job
+    that evaluates the result fail instead.
+    """
     keys = list(keys)
-    if check_duplicates:
+    if check_duplicates == "inline":
+        source = assert_unique_keys(source, keys)
+    elif check_duplicates:
         reject_duplicate_keys(source, keys)
     kept = target.join(source.select(*keys), keys, "left_anti")
     return kept.unionByName(source.select(*target.columns))

@@ -132,16 +132,20 @@ def build_fact(
 FACT_TABLE = "gold.fact_order_line"
 
 
-def upsert_fact(lake: Lakehouse, fact_rows: DataFrame) -> None:
+def upsert_fact(lake: Lakehouse, fact_rows: DataFrame, days: Iterable | None = None) -> None:
     """Upsert fact rows by ``order_items_id`` into the day-partitioned fact.
 
-    Only the event days present in ``fact_rows`` are read and rewritten
-    (dynamic partition overwrite); a line's day never changes because stored
-    silver lines are immutable. Duplicate source keys are rejected.
+    Only the event days of ``fact_rows`` (``days`` when the caller knows
+    them) are read and rewritten; a line's day never changes because stored
+    silver lines are immutable. A duplicate source key fails the write.
     """
-    staged_days = [r[0] for r in fact_rows.select(F.to_date("created_at").alias("d")).distinct().collect()]
-    target = lake.read_by_day(FACT_TABLE, schemas.FACT_ORDER_LINE, days=staged_days)
-    merged = merge_upsert(target, fact_rows.select(*schemas.FACT_COLUMNS), ["order_items_id"])
+    if days is None:
+        days = [r[0] for r in fact_rows.select(F.to_date("created_at").alias("d")).distinct().collect()]
+    days = sorted(set(days))
+    if not days:
+        return
+    target = lake.read_by_day(FACT_TABLE, schemas.FACT_ORDER_LINE, days=days)
+    merged = merge_upsert(target, fact_rows.select(*schemas.FACT_COLUMNS), ["order_items_id"], check_duplicates="inline")
     lake.write_by_day(merged, FACT_TABLE, "created_at", mode="partitions")
 
 

@@ -28,27 +28,28 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
+    """The Hadoop file system and path object for ``path``."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_path(spark, path)
+    fs, hpath = fs_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created earlier in the same run."""
-    fs, hpath = _fs_path(spark, path)
+    fs, hpath = fs_path(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
 
 
 def rename_path(spark: SparkSession, src: str, dst: str) -> None:
-    fs, hsrc = _fs_path(spark, src)
-    _, hdst = _fs_path(spark, dst)
+    fs, hsrc = fs_path(spark, src)
+    _, hdst = fs_path(spark, dst)
     parent = hdst.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)

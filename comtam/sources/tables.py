@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from comtam.session import configure, path_exists, remove_own_path, rename_path
+from comtam.session import fs_path, configure, path_exists, remove_own_path, rename_path
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -54,10 +54,10 @@ class Lakehouse:
             if schema is None:
                 raise FileNotFoundError(self.path(name))
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.parquet(self.path(name))
-        if schema is not None:
-            df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        return df
+        if schema is None:
+            return self.spark.read.parquet(self.path(name))
+        # A declared schema also reads a table whose last write was empty.
+        return self.spark.read.schema(schema).parquet(self.path(name))
 
     def _stage(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> str:
         staging = f"{self.path(name)}.__staging-{uuid.uuid4().hex[:12]}"
@@ -110,20 +110,46 @@ class Lakehouse:
 
         Rows are first clustered by day so each task writes few files.
         """
-        laid = self.with_event_day(df, ts_col).repartition(self.EVENT_DAY)
+        # Rebalance lets adaptive execution split a large day over several
+        # tasks and merge small ones, instead of one task per day.
+        laid = self.with_event_day(df, ts_col).hint("rebalance", self.EVENT_DAY)
         if mode == "append":
             self.append(laid, name, [self.EVENT_DAY])
         elif mode == "partitions":
-            self.overwrite_partitions(laid, name, [self.EVENT_DAY])
+            self.swap_partitions(laid, name, self.EVENT_DAY)
         else:
             raise ValueError(mode)
 
+    def swap_partitions(self, df: DataFrame, name: str, partition_col: str) -> None:
+        """Replace the partitions present in ``df`` and keep the others.
+
+        ``df`` may read the partitions it replaces: it is written to a staging
+        folder first, then each staged partition folder is moved into place
+        (file-system renames, no second pass over the data).
+        """
+        staging = self._stage(df, name, [partition_col])
+        fs, hstage = fs_path(self.spark, staging)
+        _, htarget = fs_path(self.spark, self.path(name))
+        if not fs.exists(htarget):
+            fs.mkdirs(htarget)
+        jpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        for status in fs.listStatus(hstage):
+            part = status.getPath().getName()
+            if not status.isDirectory() or not part.startswith(f"{partition_col}="):
+                continue
+            dest = jpath(htarget, part)
+            if fs.exists(dest):
+                fs.delete(dest, True)
+            fs.rename(status.getPath(), dest)
+        remove_own_path(self.spark, staging)
+
     def read_by_day(self, name: str, schema: T.StructType, days=None) -> DataFrame:
         """Read a day-partitioned table, optionally only some days (partition
         pruning), without the partition column."""
         if not self.exists(name):
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.parquet(self.path(name))
+        laid_out = T.StructType(schema.fields + [T.StructField(self.EVENT_DAY, T.DateType())])
+        df = self.spark.read.schema(laid_out).parquet(self.path(name))
         if days is not None:
             df = df.where(F.col(self.EVENT_DAY).isin(list(days)))
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        return df.select(*schema.fieldNames())
