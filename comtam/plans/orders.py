@@ -85,15 +85,18 @@ def fulfilment_time_by_branch(star: Star) -> DataFrame:
     return stats.join(pct, cond).select("branch_id", "orders", "avg_minutes", "p50_minutes", "p90_minutes")
 
 
-REASONS = [
-    ("no_order", ~F.col("_has_order")),
-    ("day_mismatch", ~F.coalesce(F.col("_same_day"), F.lit(False))),
-    ("no_customer_version", F.col("customer_key").isNull()),
-    ("no_branch_version", F.col("branch_key").isNull()),
-    ("no_payment_version", F.col("payment_key").isNull()),
-    ("no_product_version", F.col("product_key").isNull()),
-    ("unknown_status", F.col("status_key").isNull()),
-]
+def unresolved_checks() -> list[tuple[str, F.Column]]:
+    """The fact's lookups in the order they are reported, each with the
+    condition under which a line fails it."""
+    return [
+        ("no_order", ~F.col("_has_order")),
+        ("day_mismatch", ~F.coalesce(F.col("_same_day"), F.lit(False))),
+        ("no_customer_version", F.col("customer_key").isNull()),
+        ("no_branch_version", F.col("branch_key").isNull()),
+        ("no_payment_version", F.col("payment_key").isNull()),
+        ("no_product_version", F.col("product_key").isNull()),
+        ("unknown_status", F.col("status_key").isNull()),
+    ]
 
 
 def fact_unresolved_lines(star: Star) -> DataFrame:
@@ -107,7 +110,7 @@ def fact_unresolved_lines(star: Star) -> DataFrame:
     known = orders.select("order_id", "_has_order")
     wide = wide.join(known, "order_id", "left").withColumn("_has_order", F.coalesce(F.col("_has_order"), F.lit(False)))
     reason = None
-    for name, failed in reversed(REASONS):
+    for name, failed in reversed(unresolved_checks()):
         reason = F.when(failed, F.lit(name)) if reason is None else F.when(failed, F.lit(name)).otherwise(reason)
     return wide.select(
         "order_items_id", "order_id", "product_id", F.col("i_created_at").alias("created_at"), reason.alias("reason")
