@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from comtam.functions.columns import month_text
 from comtam.operators.sketches import heavy_hitters
 from comtam.plans.reports import GUEST_ID, line_revenue
-from comtam.plans.star import Star
+from comtam.plans.star import Star, published_star
 
 
 def approx_distinct_customers_by_branch_month(star: Star, rsd: float = 0.01) -> DataFrame:
@@ -78,7 +78,7 @@ def sampled_line_revenue(star: Star, fraction: float = 0.1, seed: int = 42) -> D
 
 def _query(report):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return report(Star(spark, data_dir))
+        return report(published_star(spark, data_dir))
 
     run.__name__ = report.__name__
     run.__doc__ = report.__doc__

@@ -13,7 +13,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from comtam.plans.star import Star
+from comtam.plans.star import Star, published_star
 
 MIN_SUPPORT = 0.002
 MIN_CONFIDENCE = 0.1
@@ -81,7 +81,7 @@ def association_rules(star: Star, min_support: float = MIN_SUPPORT, min_confiden
 
 def _query(report):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return report(Star(spark, data_dir))
+        return report(published_star(spark, data_dir))
 
     run.__name__ = report.__name__
     run.__doc__ = report.__doc__

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comtam.operators.cleaning import timestamp_literal
-from comtam.plans.star import Star
+from comtam.plans.star import published_star
 
 
 def customers_as_of(spark: SparkSession, data_dir: str, as_of: str = "2024-04-15 12:00:00") -> DataFrame:
     """The customer dimension as it stood at ``as_of`` (local wall-clock):
     the version valid then, one per customer."""
     t = timestamp_literal(as_of)
-    h = Star(spark, data_dir).history("customers")
+    h = published_star(spark, data_dir).history("customers")
     return h.where((F.col("effective_from") <= t) & (t < F.col("effective_to"))).select(
         "customer_id", "name", "city", "phone", "customer_segment", "effective_from"
     )
@@ -21,7 +21,7 @@ def customers_as_of(spark: SparkSession, data_dir: str, as_of: str = "2024-04-15
 
 def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often customers moved between segments from one version to the next."""
-    h = Star(spark, data_dir).history("customers").select("customer_id", "effective_from", "customer_segment")
+    h = published_star(spark, data_dir).history("customers").select("customer_id", "effective_from", "customer_segment")
     w = Window.partitionBy("customer_id").orderBy("effective_from")
     pairs = h.select(
         "customer_id",

@@ -9,7 +9,7 @@ from comtam.operators.aggregates import nearest_rank_percentiles
 from comtam.operators.cdc import decode_order_messages
 from comtam.plans import gold
 from comtam.plans.reports import GUEST_ID, MONEY
-from comtam.plans.star import Star
+from comtam.plans.star import Star, published_star
 
 
 def order_totals(star: Star) -> DataFrame:
@@ -135,7 +135,7 @@ def late_order_backfill(star: Star) -> DataFrame:
 
 def _query(report):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return report(Star(spark, data_dir))
+        return report(published_star(spark, data_dir))
 
     run.__name__ = report.__name__
     run.__doc__ = report.__doc__

@@ -12,7 +12,7 @@ from comtam.operators.cdc import decode_item_messages, decode_order_messages, pa
 from comtam.operators.cleaning import keep_best
 from comtam.operators.merges import snapshot_days
 from comtam.plans import silver
-from comtam.plans.star import Star
+from comtam.plans.star import published_star
 from comtam.sources.landed import SNAPSHOT_TABLES, read_item_log, read_order_log, read_snapshots
 from comtam.sources.tables import Lakehouse
 from comtam.session import new_run_dir
@@ -244,7 +244,7 @@ def integrity_violations(history: DataFrame, key: str, table_name: str) -> DataF
 
 def scd2_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations in the four dimension histories; correct histories give none."""
-    star = Star(spark, data_dir)
+    star = published_star(spark, data_dir)
     out = None
     for entity, spec in silver.DIMENSIONS.items():
         v = integrity_violations(star.history(entity), spec.key, spec.job)

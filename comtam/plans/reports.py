@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from comtam.functions.calendar import dim_date
 from comtam.functions.columns import month_text
-from comtam.plans.star import Star
+from comtam.plans.star import Star, published_star
 
 MONEY = T.DecimalType(38, 0)
 GUEST_ID = 0
@@ -211,7 +211,7 @@ def new_vs_returning_daily(star: Star) -> DataFrame:
 
 def _query(report):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return report(Star(spark, data_dir))
+        return report(published_star(spark, data_dir))
 
     run.__name__ = report.__name__
     run.__doc__ = report.__doc__

@@ -4,18 +4,25 @@
 replays of :mod:`comtam.plans.silver`, as lazy DataFrames: a report that uses
 only the orders never plans the dimensions, and Catalyst prunes columns
 through the whole chain down to the Parquet scans.
+
+:func:`published_star` is what reports read: the same tables written once
+per set of landed files under the cluster's shared work dir (as the daily
+jobs publish them in production), so a report is a scan of silver and gold
+plus its own joins and aggregates, not a rerun of the pipeline.
 """
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comtam.plans import gold, silver
-from comtam.sources.landed import read_item_log, read_order_log, read_snapshots
-from comtam.session import configure
+from comtam.sources.landed import ITEM_LOG, ORDER_LOG, SNAPSHOT_TABLES, landed_path, read_item_log, read_order_log, read_snapshots
+from comtam.session import configure, fs_path, shared_work_dir
 
 
 class Star:
@@ -92,3 +99,84 @@ class Star:
         return self.items.where(F.col("product_id").isNotNull()).join(
             self.completed_orders().select("order_id"), "order_id", "left_semi"
         )
+
+
+_COMPLETE = "_COMPLETE"
+
+
+def landed_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """A short hash of the landed files' names, sizes and modification times,
+    so published tables are rebuilt whenever the landed data changes."""
+    parts = []
+    for name in [ORDER_LOG, ITEM_LOG, *SNAPSHOT_TABLES.values()]:
+        fs, path = fs_path(spark, landed_path(data_dir, name))
+        if not fs.exists(path):
+            parts.append(f"{name}:missing")
+            continue
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.md5("\n".join(sorted(parts)).encode()).hexdigest()[:16]
+
+
+class PublishedStar(Star):
+    """A :class:`Star` whose silver and gold tables are read from ``root``."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, root: str):
+        super().__init__(spark, data_dir)
+        self.root = root
+
+    def _table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{name}")
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return self._table("orders")
+
+    @cached_property
+    def items(self) -> DataFrame:
+        return self._table("items")
+
+    def history(self, entity: str) -> DataFrame:
+        return self._table(entity)
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return self._table("fact")
+
+
+def publish_star(spark: SparkSession, data_dir: str, root: str) -> None:
+    """Write silver orders and lines, the four histories and the fact under
+    ``root``. Each table is written once and read back by the next step, so
+    the fact is built from stored tables rather than recomputed inputs."""
+    lazy = Star(spark, data_dir)
+    lazy.orders.write.parquet(f"{root}/orders")
+    lazy.items.write.parquet(f"{root}/items")
+    for entity in ("customers", "branches", "products", "payments"):
+        lazy.history(entity).write.parquet(f"{root}/{entity}")
+    stored = PublishedStar(spark, data_dir, root)
+    gold.build_fact(
+        stored.orders, stored.items, stored.dim("customers"), stored.dim("branches"),
+        stored.dim("products"), stored.dim("payments"), stored.dim_order_status,
+    ).write.parquet(f"{root}/fact")
+
+
+def published_star(spark: SparkSession, data_dir: str) -> Star:
+    """The star for reports, published once per set of landed files.
+
+    A finished publication is marked by a ``_COMPLETE`` file in its folder;
+    a run that finds none builds its own folder, so concurrent or crashed
+    runs never read or delete each other's partial output.
+    """
+    configure(spark)
+    prefix = f"{shared_work_dir(spark)}/star-{landed_fingerprint(spark, data_dir)}"
+    fs, pattern = fs_path(spark, f"{prefix}-*/{_COMPLETE}")
+    done = fs.globStatus(pattern)
+    if done:
+        return PublishedStar(spark, data_dir, done[0].getPath().getParent().toString())
+    root = f"{prefix}-{uuid.uuid4().hex[:8]}"
+    publish_star(spark, data_dir, root)
+    _, marker = fs_path(spark, f"{root}/{_COMPLETE}")
+    fs.create(marker, True).close()
+    return PublishedStar(spark, data_dir, root)
