@@ -38,9 +38,12 @@ def snap_rows(day, rows):
 
 
 def apply_days(spark, days):
-    """Apply snapshots one day at a time with scd2_merge."""
+    """Apply snapshots one day at a time with scd2_merge. A day without rows
+    is skipped, as the dimension jobs refuse an empty snapshot."""
     hist = spark.createDataFrame([], HIST)
     for day, rows in days:
+        if not rows:
+            continue
         snap = spark.createDataFrame(snap_rows(day, rows), SNAP)
         merged = scd2_merge(hist, snap, "id", run_ts(day)).collect()
         hist = spark.createDataFrame(merged, HIST)
