@@ -38,12 +38,23 @@ def read_snapshots(spark: SparkSession, data_dir: str, entity: str) -> DataFrame
     return read_landed(spark, data_dir, SNAPSHOT_TABLES[entity])
 
 
+def spread_if_unsplit(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer splits than the
+    session can run at once (a small log in one Parquet row group), so JSON
+    decoding is not left to one task. A large input already has enough
+    splits and is passed through without a shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_order_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_landed(spark, data_dir, ORDER_LOG)
+    return spread_if_unsplit(read_landed(spark, data_dir, ORDER_LOG))
 
 
 def read_item_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_landed(spark, data_dir, ITEM_LOG)
+    return spread_if_unsplit(read_landed(spark, data_dir, ITEM_LOG))
 
 
 def read_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
