@@ -1,9 +1,11 @@
-"""Customer-history reports over the silver customer history."""
+"""Reports over the silver histories: customers as of a moment, segment
+moves and product price changes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from comtam.operators.cleaning import timestamp_literal
 from comtam.plans.star import published_star
@@ -32,3 +34,14 @@ def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.groupBy("from_segment", "to_segment").agg(
         F.count(F.lit(1)).alias("transitions"), F.countDistinct("customer_id").alias("customers")
     )
+
+
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product version's price next to the previous version's price."""
+    h = published_star(spark, data_dir).history("products").select("product_id", "effective_from", "price")
+    w = Window.partitionBy("product_id").orderBy("effective_from")
+    prev = F.lag("price").over(w)
+    return h.select(
+        "product_id", "effective_from", "price", prev.alias("prev_price"),
+        (F.col("price") - prev).cast(T.DecimalType(11, 0)).alias("change"),
+    )
