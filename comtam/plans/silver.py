@@ -283,18 +283,41 @@ SILVER_ORDERS_TABLE = "silver.orders_cleaned"
 SILVER_ITEMS_TABLE = "silver.order_items_cleaned"
 
 
+def stored_keys_for(lake: Lakehouse, table: str, schema: T.StructType, candidates: DataFrame) -> DataFrame:
+    """The part of a day-partitioned silver table that can hold the
+    candidates' ids: the partitions of their event days plus the one for rows
+    without a time. Exact because an id's event time, once known, never
+    changes; if any candidate lacks a time, every partition is read."""
+    days = [r[0] for r in candidates.select(F.to_date("created_at")).distinct().collect()]
+    if any(d is None for d in days):
+        return lake.read_by_day(table, schema)
+    return lake.read_by_day(table, schema, days + [None])
+
+
+def _insert_day(lake: Lakehouse, best: DataFrame, table: str, schema: T.StructType, key: str) -> None:
+    # The day's candidates are read twice (their event days, then the merge),
+    # so they are kept for the length of the job; a lost block is recomputed
+    # from its lineage.
+    best = best.persist()
+    try:
+        target = stored_keys_for(lake, table, schema, best)
+        lake.write_by_day(merge_insert_only(target, best, [key]), table, "created_at")
+    finally:
+        best.unpersist()
+
+
 def run_orders_day(lake: Lakehouse, bronze_orders: DataFrame, day) -> None:
     """Append one ingest day's new orders to the day-partitioned silver table.
-    Only the key column of the stored table is read; rerunning a day adds
-    nothing."""
-    target = lake.read_by_day(SILVER_ORDERS_TABLE, schemas.SILVER_ORDERS)
-    lake.write_by_day(orders_day(ingest_day_filter(bronze_orders, day), target), SILVER_ORDERS_TABLE, "created_at")
+    Only the key column of the touched partitions of the stored table is read;
+    rerunning a day adds nothing."""
+    best = _pick(_order_rows(order_candidates(ingest_day_filter(bronze_orders, day))), "order_id", schemas.SILVER_ORDERS, False)
+    _insert_day(lake, best, SILVER_ORDERS_TABLE, schemas.SILVER_ORDERS, "order_id")
 
 
 def run_items_day(lake: Lakehouse, bronze_items: DataFrame, day) -> None:
     """Append one ingest day's new order lines to the day-partitioned silver table."""
-    target = lake.read_by_day(SILVER_ITEMS_TABLE, schemas.SILVER_ORDER_ITEMS)
-    lake.write_by_day(order_items_day(ingest_day_filter(bronze_items, day), target), SILVER_ITEMS_TABLE, "created_at")
+    best = _pick(_item_rows(item_candidates(ingest_day_filter(bronze_items, day))), "order_items_id", schemas.SILVER_ORDER_ITEMS, False)
+    _insert_day(lake, best, SILVER_ITEMS_TABLE, schemas.SILVER_ORDER_ITEMS, "order_items_id")
 
 
 def ingest_day_list(df: DataFrame) -> list[dt.date]:

@@ -145,11 +145,16 @@ class Lakehouse:
 
     def read_by_day(self, name: str, schema: T.StructType, days=None) -> DataFrame:
         """Read a day-partitioned table, optionally only some days (partition
-        pruning), without the partition column."""
+        pruning; ``None`` stands for rows without a day), without the
+        partition column."""
         if not self.exists(name):
             return self.spark.createDataFrame([], schema)
         laid_out = T.StructType(schema.fields + [T.StructField(self.EVENT_DAY, T.DateType())])
         df = self.spark.read.schema(laid_out).parquet(self.path(name))
         if days is not None:
-            df = df.where(F.col(self.EVENT_DAY).isin(list(days)))
+            days = list(days)
+            wanted = F.col(self.EVENT_DAY).isin([d for d in days if d is not None])
+            if any(d is None for d in days):
+                wanted = wanted | F.col(self.EVENT_DAY).isNull()
+            df = df.where(wanted)
         return df.select(*schema.fieldNames())
