@@ -152,6 +152,23 @@ def scd2_merge(
     return past.select(*hist_cols).unionByName(closed.select(*hist_cols)).unionByName(opened.select(*hist_cols))
 
 
+def scd2_retire_missing(history: DataFrame, snapshot: DataFrame, key: str, run_ts, tz: str = LOCAL_TZ) -> DataFrame:
+    """Close the current version of every key missing from a full snapshot at
+    ``run_ts`` read as local wall-clock time; other versions are unchanged.
+    (:func:`scd2_merge` does this as part of applying a day.)"""
+    from comtam.operators.cleaning import timestamp_literal
+
+    run_local = local_wall_clock(timestamp_literal(run_ts), tz)
+    present = snapshot.select(key).distinct().withColumn("_present", F.lit(True))
+    marked = history.join(present, key, "left")
+    retire = F.col("is_current") & F.col("_present").isNull()
+    return marked.select(
+        *[F.col(c) for c in history.columns if c not in ("effective_to", "is_current")],
+        F.when(retire, run_local).otherwise(F.col("effective_to")).alias("effective_to"),
+        F.when(retire, F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
+    ).select(*history.columns)
+
+
 def snapshot_days(snapshots: DataFrame) -> DataFrame:
     """Every snapshot day with its run time (earliest ingest stamp of the day)
     and its position ``k`` in day order. One row per day, so the result is

@@ -209,6 +209,41 @@ def new_vs_returning_daily(star: Star) -> DataFrame:
     )
 
 
+ROLLUP_DIMS = {
+    "customers": ("customer_key", "dim_customers"),
+    "branches": ("branch_key", "dim_branches"),
+    "products": ("product_key", "dim_products"),
+    "payments": ("payment_key", "dim_payments"),
+}
+
+
+def star_rollup(star: Star, by: dict[str, list[str]], where: Column | None = None, completed_only: bool = True) -> DataFrame:
+    """Roll the fact up by attributes of any dimensions, e.g.
+    ``{"products": ["category_name"], "branches": ["city"]}``, with units,
+    revenue, cost, profit and distinct orders. Each dimension is joined on its
+    surrogate key, so every line sees the version valid when it was sold;
+    fact columns (``order_date_key``, ``created_at``...) can be used in
+    ``by`` under the key ``"fact"``. Canceled lines are left out unless
+    ``completed_only`` is false."""
+    f = star.completed_fact() if completed_only else star.fact
+    cols: list[str] = list(by.get("fact", []))
+    for entity, attrs in by.items():
+        if entity == "fact":
+            continue
+        key, prop = ROLLUP_DIMS[entity]
+        f = _with_dim(f, getattr(star, prop), key, list(attrs))
+        cols.extend(attrs)
+    if where is not None:
+        f = f.where(where)
+    agg = f.groupBy(*cols).agg(
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units"),
+        money_sum(line_revenue()).alias("revenue"),
+        money_sum(line_cost()).alias("cost"),
+        F.countDistinct("order_id").alias("orders"),
+    )
+    return agg.withColumn("profit", (F.col("revenue") - F.col("cost")).cast(MONEY))
+
+
 def _query(report):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
         return report(published_star(spark, data_dir))

@@ -158,3 +158,18 @@ def test_many_random_keys_keep_one_current(spark):
     r = replay(spark, days)
     per = r.groupBy("id").agg(F.sum(F.col("is_current").cast("int")).alias("c")).collect()
     assert all(p.c <= 1 for p in per)
+
+
+def test_retire_missing_closes_only_absent_current_versions(spark):
+    from comtam.operators.merges import scd2_retire_missing
+
+    hist = spark.createDataFrame(
+        [
+            (1, "a", ts(1), run_ts(1), dt.date(2024, 3, 1), ts(1), OPEN, True),
+            (2, "b", ts(1), run_ts(1), dt.date(2024, 3, 1), ts(1), OPEN, True),
+        ],
+        HIST,
+    )
+    snap = spark.createDataFrame(snap_rows(8, [(2, "b", ts(1))]), SNAP)
+    out = {r.id: (r.effective_to, r.is_current) for r in scd2_retire_missing(hist, snap, "id", run_ts(8)).collect()}
+    assert out == {1: (dt.datetime(2024, 3, 8, 1, 30), False), 2: (OPEN, True)}
