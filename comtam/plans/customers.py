@@ -1,5 +1,5 @@
 """Reports over the silver histories: customers as of a moment, segment
-moves and product price changes."""
+moves, product price changes and branch status periods."""
 
 from __future__ import annotations
 
@@ -45,3 +45,24 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "product_id", "effective_from", "price", prev.alias("prev_price"),
         (F.col("price") - prev).cast(T.DecimalType(11, 0)).alias("change"),
     )
+
+
+def branch_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per branch, the periods it was active or inactive: consecutive
+    versions with the same status merged into one interval (gaps and islands
+    over each branch's versions, which number at most one per snapshot day)."""
+    h = published_star(spark, data_dir).history("branches").select("branch_id", "status", "effective_from", "effective_to")
+    w = Window.partitionBy("branch_id").orderBy("effective_from", "effective_to")
+    first = F.row_number().over(w) == 1
+    changed = ~F.lag("status").over(w).eqNullSafe(F.col("status"))
+    gap = F.lag("effective_to").over(w) != F.col("effective_from")
+    starts = first | changed | F.coalesce(gap, F.lit(False))
+    islands = h.withColumn("_start", starts.cast("int")).withColumn(
+        "_island", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    return islands.groupBy("branch_id", "_island").agg(
+        F.first("status").alias("status"),
+        F.min("effective_from").alias("period_from"),
+        F.max("effective_to").alias("period_to"),
+        F.count(F.lit(1)).alias("versions"),
+    ).drop("_island")

@@ -244,6 +244,14 @@ def star_rollup(star: Star, by: dict[str, list[str]], where: Column | None = Non
     return agg.withColumn("profit", (F.col("revenue") - F.col("cost")).cast(MONEY))
 
 
+def revenue_by_city_category(star: Star) -> DataFrame:
+    """Completed units, revenue, cost, profit and orders by branch city and
+    product category, each from the version valid when the line was sold."""
+    return star_rollup(star, {"branches": ["city"], "products": ["category_name"]}).select(
+        "city", "category_name", "units", "revenue", "cost", "profit", "orders"
+    )
+
+
 def _query(report):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
         return report(published_star(spark, data_dir))
@@ -265,3 +273,4 @@ price_drift_lines_query = _query(price_drift_lines)
 customer_rfm_query = _query(customer_rfm)
 cohort_retention_query = _query(cohort_retention)
 new_vs_returning_daily_query = _query(new_vs_returning_daily)
+revenue_by_city_category_query = _query(revenue_by_city_category)

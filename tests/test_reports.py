@@ -28,3 +28,16 @@ def test_revenue_shares_add_up_to_one(spark, sf_small):
 def test_cohort_offset_zero_has_full_retention(spark, sf_small):
     df = reports.cohort_retention(published_star(spark, sf_small))
     assert all(r.retention == 1.0 for r in df.where(F.col("month_offset") == 0).collect())
+
+
+def test_branch_status_periods_cover_every_version_once(spark, sf_small):
+    from comtam.plans.customers import branch_status_history
+
+    periods = branch_status_history(spark, sf_small)
+    history = published_star(spark, sf_small).history("branches")
+    assert periods.agg(F.sum("versions")).first()[0] == history.count()
+    rows = sorted((r.branch_id, r.period_from, r.period_to, r.status) for r in periods.collect())
+    for a, b in zip(rows, rows[1:]):
+        if a[0] == b[0]:
+            assert a[2] <= b[1]
+            assert a[2] < b[1] or a[3] != b[3]
