@@ -306,17 +306,31 @@ def _insert_day(lake: Lakehouse, best: DataFrame, table: str, schema: T.StructTy
         best.unpersist()
 
 
-def run_orders_day(lake: Lakehouse, bronze_orders: DataFrame, day) -> None:
+def order_rows(bronze_orders: DataFrame) -> DataFrame:
+    """Usable order messages of a bronze log as silver-shaped rows. Built once,
+    it serves every day: a day filter on top reaches the Parquet scan."""
+    return _order_rows(order_candidates(bronze_orders))
+
+
+def item_rows(bronze_items: DataFrame) -> DataFrame:
+    """Usable order-line messages of a bronze log as silver-shaped rows."""
+    return _item_rows(item_candidates(bronze_items))
+
+
+def run_orders_day(lake: Lakehouse, bronze_orders: DataFrame, day, rows: DataFrame | None = None) -> None:
     """Append one ingest day's new orders to the day-partitioned silver table.
     Only the key column of the touched partitions of the stored table is read;
-    rerunning a day adds nothing."""
-    best = _pick(_order_rows(order_candidates(ingest_day_filter(bronze_orders, day))), "order_id", schemas.SILVER_ORDERS, False)
+    rerunning a day adds nothing. ``rows`` is :func:`order_rows` of the log
+    when the caller runs many days."""
+    rows = rows if rows is not None else order_rows(bronze_orders)
+    best = _pick(ingest_day_filter(rows, day), "order_id", schemas.SILVER_ORDERS, False)
     _insert_day(lake, best, SILVER_ORDERS_TABLE, schemas.SILVER_ORDERS, "order_id")
 
 
-def run_items_day(lake: Lakehouse, bronze_items: DataFrame, day) -> None:
+def run_items_day(lake: Lakehouse, bronze_items: DataFrame, day, rows: DataFrame | None = None) -> None:
     """Append one ingest day's new order lines to the day-partitioned silver table."""
-    best = _pick(_item_rows(item_candidates(ingest_day_filter(bronze_items, day))), "order_items_id", schemas.SILVER_ORDER_ITEMS, False)
+    rows = rows if rows is not None else item_rows(bronze_items)
+    best = _pick(ingest_day_filter(rows, day), "order_items_id", schemas.SILVER_ORDER_ITEMS, False)
     _insert_day(lake, best, SILVER_ITEMS_TABLE, schemas.SILVER_ORDER_ITEMS, "order_items_id")
 
 
