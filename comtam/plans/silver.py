@@ -137,13 +137,16 @@ def dimension_day(
     run_ts,
     categories_day: DataFrame | None = None,
     allow_empty: bool = False,
+    cleaned: DataFrame | None = None,
 ) -> DataFrame:
     """One day of a silver dimension job: clean the day's snapshot and merge it
     into the history. Refuses an empty snapshot, which would otherwise retire
-    every key."""
+    every key. ``cleaned`` is the day's already-cleaned rows, when the caller
+    cleans many days with one plan."""
     if not allow_empty and snapshot_day.limit(1).count() == 0:
         raise EmptySnapshotError(f"{spec.job}: no snapshot rows for this day; history left untouched")
-    cleaned = spec.clean(history.sparkSession, snapshot_day, categories_day)
+    if cleaned is None:
+        cleaned = spec.clean(history.sparkSession, snapshot_day, categories_day)
     merged = scd2_merge(_conform(history, spec.schema), cleaned, spec.key, run_ts)
     return _conform(merged, spec.schema)
 
@@ -161,9 +164,17 @@ def replay_dimension_from(spark: SparkSession, data_dir: str, entity: str) -> Da
 
 
 def run_dimension_job(
-    lake: Lakehouse, spec: DimensionSpec, snapshots: DataFrame, day, run_ts=None, categories: DataFrame | None = None
+    lake: Lakehouse,
+    spec: DimensionSpec,
+    snapshots: DataFrame,
+    day,
+    run_ts=None,
+    categories: DataFrame | None = None,
+    cleaned_all: DataFrame | None = None,
 ) -> None:
-    """Run one day of a dimension job against the stored history table."""
+    """Run one day of a dimension job against the stored history table.
+    ``cleaned_all`` is ``spec.clean`` over every day, built once by callers
+    that run many days; the day filter on it reaches the scan."""
     snap_day = ingest_day_filter(snapshots, day)
     if run_ts is None:
         first = snap_day.agg(_utc_text(F.min("ingest_ts"))).first()[0]
@@ -172,7 +183,8 @@ def run_dimension_job(
         run_ts = first
     cat_day = ingest_day_filter(categories, day) if categories is not None else None
     history = lake.read(spec.table, spec.schema)
-    lake.overwrite(dimension_day(spec, history, snap_day, run_ts, cat_day), spec.table)
+    cleaned = ingest_day_filter(cleaned_all, day) if cleaned_all is not None else None
+    lake.overwrite(dimension_day(spec, history, snap_day, run_ts, cat_day, cleaned=cleaned), spec.table)
 
 
 def _utc_text(c: F.Column) -> F.Column:
@@ -197,8 +209,9 @@ def run_dimension_history(spark: SparkSession, data_dir: str, entity: str, lake:
     spec = DIMENSIONS[entity]
     snapshots = read_snapshots(spark, data_dir, entity)
     categories = read_snapshots(spark, data_dir, "categories") if entity == "products" else None
+    cleaned_all = spec.clean(spark, snapshots, categories)
     for day, run_ts in snapshot_day_list(snapshots):
-        run_dimension_job(lake, spec, snapshots, day, run_ts, categories)
+        run_dimension_job(lake, spec, snapshots, day, run_ts, categories, cleaned_all)
     return lake.read(spec.table, spec.schema)
 
 
