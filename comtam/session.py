@@ -47,16 +47,6 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def rename_path(spark: SparkSession, src: str, dst: str) -> None:
-    fs, hsrc = fs_path(spark, src)
-    _, hdst = fs_path(spark, dst)
-    parent = hdst.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    if not fs.rename(hsrc, hdst):
-        raise OSError(f"could not move {src} to {dst}")
-
-
 def shared_work_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 

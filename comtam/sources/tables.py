@@ -4,7 +4,7 @@ Plain Parquet has no row-level MERGE and no atomic commit, so every update is
 a merge computed with joins (:mod:`comtam.operators.merges`) and written by
 one of the methods here:
 
-* ``overwrite``: replace a whole table (stage, then swap folders);
+* ``overwrite``: replace a whole table (stage, then overwrite from the copy);
 * ``overwrite_partitions``: replace only the partitions present in the data
   (dynamic partition overwrite);
 * ``append``: add rows.
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from comtam.session import fs_path, configure, path_exists, remove_own_path, rename_path
+from comtam.session import configure, path_exists, remove_own_path
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -69,11 +69,15 @@ class Lakehouse:
 
     def overwrite(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
         """Replace a whole table. The new contents are written to a staging
-        folder first, so ``df`` may read the table it replaces."""
+        folder first, so ``df`` may read the table it replaces; Spark's
+        overwrite then replaces the table from the staged copy, and the
+        staging folder (made by this call) is removed."""
         staging = self._stage(df, name, partition_by)
-        target = self.path(name)
-        remove_own_path(self.spark, target)
-        rename_path(self.spark, staging, target)
+        writer = self.spark.read.parquet(staging).write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.path(name))
+        remove_own_path(self.spark, staging)
 
     def overwrite_partitions(self, df: DataFrame, name: str, partition_by: Sequence[str], staged: bool = True) -> None:
         """Replace only the partitions present in ``df``; others stay. An empty
@@ -116,33 +120,10 @@ class Lakehouse:
         if mode == "append":
             self.append(laid, name, [self.EVENT_DAY])
         elif mode == "partitions":
-            self.swap_partitions(laid, name, self.EVENT_DAY)
+            self.overwrite_partitions(laid, name, [self.EVENT_DAY])
         else:
             raise ValueError(mode)
 
-    def swap_partitions(self, df: DataFrame, name: str, partition_col: str) -> None:
-        """Replace the partitions present in ``df`` and keep the others.
-
-        ``df`` may read the partitions it replaces: it is written to a staging
-        folder first, then each staged partition folder is moved into place
-        (file-system renames, no second pass over the data).
-        """
-        staging = self._stage(df, name, [partition_col])
-        fs, hstage = fs_path(self.spark, staging)
-        _, htarget = fs_path(self.spark, self.path(name))
-        if not fs.exists(htarget):
-            fs.mkdirs(htarget)
-        jpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        for status in fs.listStatus(hstage):
-            part = status.getPath().getName()
-            if not status.isDirectory() or not part.startswith(f"{partition_col}="):
-                continue
-            dest = jpath(htarget, part)
-            if fs.exists(dest):
-                fs.delete(dest, True)
-            fs.rename(status.getPath(), dest)
-        remove_own_path(self.spark, staging)
-
     def read_by_day(self, name: str, schema: T.StructType, days=None) -> DataFrame:
         """Read a day-partitioned table, optionally only some days (partition
         pruning; ``None`` stands for rows without a day), without the
