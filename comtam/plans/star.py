@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -151,10 +152,15 @@ def publish_star(spark: SparkSession, data_dir: str, root: str) -> None:
     ``root``. Each table is written once and read back by the next step, so
     the fact is built from stored tables rather than recomputed inputs."""
     lazy = Star(spark, data_dir)
-    lazy.orders.write.parquet(f"{root}/orders")
-    lazy.items.write.parquet(f"{root}/items")
+    tables = {"orders": lazy.orders, "items": lazy.items}
     for entity in ("customers", "branches", "products", "payments"):
-        lazy.history(entity).write.parquet(f"{root}/{entity}")
+        tables[entity] = lazy.history(entity)
+    # The six tables are independent: their jobs run side by side, so small
+    # ones fill cores a single large one leaves idle.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        done = [pool.submit(df.write.parquet, f"{root}/{name}") for name, df in tables.items()]
+        for f in done:
+            f.result()
     stored = PublishedStar(spark, data_dir, root)
     gold.build_fact(
         stored.orders, stored.items, stored.dim("customers"), stored.dim("branches"),
