@@ -47,18 +47,6 @@ def ingest_day_filter(df: DataFrame, day) -> DataFrame:
     return df.where(F.col("ingest_date") == F.lit(_as_date(day)))
 
 
-def event_day_filter(df: DataFrame, ts_col: str, days: Iterable) -> DataFrame:
-    """Rows whose timestamp falls within one of the given half-open days."""
-    conds = None
-    for d in days:
-        d0 = _as_date(d)
-        start = dt.datetime.combine(d0, dt.time())
-        cond = (F.col(ts_col) >= timestamp_literal(start)) & (
-            F.col(ts_col) < timestamp_literal(start + dt.timedelta(days=1))
-        )
-        conds = cond if conds is None else conds | cond
-    return df.where(conds) if conds is not None else df.limit(0)
-
 
 def terminal_status_filter(df: DataFrame, col: str = "status", values: Sequence[str] = ("COMPLETED", "CANCELED")) -> DataFrame:
     """Keep rows whose status is exactly one of ``values`` (case-sensitive)."""
@@ -74,12 +62,6 @@ def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.dropna(subset=list(keys))
 
 
-def conform_columns(df: DataFrame, schema: T.StructType, renames: dict | None = None) -> DataFrame:
-    """Pick, rename, order and cast columns to a target schema."""
-    renames = renames or {}
-    inverse = {v: k for k, v in renames.items()}
-    return df.select(*[F.col(inverse.get(f.name, f.name)).cast(f.dataType).alias(f.name) for f in schema.fields])
-
 
 def keep_best(df: DataFrame, keys: Sequence[str], rank: Sequence[Column]) -> DataFrame:
     """One row per key: the row with the greatest ``rank`` tuple.

@@ -1,34 +1,17 @@
 """Joins of the star schema: lookups, header-to-line, point-in-time versions.
 
-Broadcasting is decided by a measured row count against a fixed bound, never
-assumed: a dimension under the bound is shipped to every task, a larger one
-is joined by shuffle, where adaptive execution splits skewed keys (the
-walk-in guest places about half of all orders).
+Adaptive execution decides on broadcasting by measured sizes: a small dimension
+is shipped to every task, a larger one is joined by shuffle, where skewed keys
+are split (the walk-in guest places about half of all orders).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest dimension (rows) shipped whole to every task. A version row of the
-# widest dimension is well under 1 KiB, so this bounds a broadcast near 1 GiB
-# in the worst case and a few MiB for the master data seen in practice.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``limit`` rows.
-
-    The check reads at most ``limit + 1`` rows, so it costs little even when
-    the answer is no.
-    """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def left_lookup_join(df: DataFrame, lookup: DataFrame, on: Sequence[str], cols: dict[str, str]) -> DataFrame:
     """Add columns from a lookup keyed by ``on``; no match gives nulls.
 
@@ -54,7 +37,6 @@ def point_in_time_join(
     dim_key: str | None = None,
     keep: Sequence[str] = (),
     prefix: str = "",
-    broadcast_limit: int | None = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Attach the dimension version valid at ``df[ts_col]``:
     ``dim[key] == df[key]`` and ``effective_from <= ts < effective_to``.
@@ -63,6 +45,8 @@ def point_in_time_join(
     sort-merge join on the id with the range as a residual filter, never a
     nested loop. ``keep`` lists dimension columns to carry (renamed with
     ``prefix``). With ``how="left"`` rows with no valid version keep nulls.
+    Versions of one key must not overlap, or rows multiply (see
+    :func:`resolve_overlaps`).
     """
     dim_key = dim_key or key
     right = dim.select(
@@ -71,8 +55,6 @@ def point_in_time_join(
         F.col("effective_to").alias("_pit_to"),
         *[F.col(c).alias(prefix + c) for c in keep],
     )
-    if broadcast_limit is not None:
-        right = broadcast_if_small(right, broadcast_limit)
     cond = (
         (F.col(key) == F.col("_pit_id"))
         & (F.col("_pit_from") <= F.col(ts_col))
@@ -81,6 +63,26 @@ def point_in_time_join(
     return df.join(right, cond, how).drop("_pit_id", "_pit_from", "_pit_to")
 
 
+def resolve_overlaps(versions: DataFrame, key: str, opened: str = "ingest_date") -> DataFrame:
+    """``versions`` cut so that at every moment at most one version of a key is
+    valid: of those that overlap, the one ``opened`` last (ties: by the later
+    start, then the later end). A version may come back in several periods.
+
+    Works on the dimension, where a key has few versions; facts aren't touched.
+    """
+    rest = [c for c in versions.columns if c not in (key, "effective_from", "effective_to")]
+    versions = versions.where(F.col(key).isNotNull() & (F.col("effective_from") < F.col("effective_to")))
+    moments = versions.select(key, F.explode(F.array("effective_from", "effective_to")).alias("_from")).distinct()
+    periods = moments.withColumn("_to", F.lead("_from").over(Window.partitionBy(key).orderBy("_from"))).where("_to is not null")
+    covered = periods.join(versions, key).where((F.col("effective_from") <= F.col("_from")) & (F.col("_from") < F.col("effective_to")))
+    best = covered.groupBy(key, "_from", "_to").agg(
+        F.max(F.struct(F.col(opened).alias("_opened"), "effective_from", "effective_to", *(c for c in rest if c != opened))).alias("_v"))
+    return best.select(
+        key, F.col("_from").alias("effective_from"), F.col("_to").alias("effective_to"),
+        *(F.col("_v._opened" if c == opened else f"_v.{c}").alias(c) for c in rest),
+    ).select(*versions.columns)
+
+
 def status_lookup_join(df: DataFrame, statuses: DataFrame, name_col: str = "status_name") -> DataFrame:
     """Map a status name to its key; unknown names drop out. The status table
     has a handful of rows, so it is always broadcast."""

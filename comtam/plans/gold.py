@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from comtam import schemas
 from comtam.functions.calendar import DEFAULT_END, DEFAULT_START, dim_date
 from comtam.functions.columns import date_key, surrogate_key
-from comtam.operators.joins import header_line_join, point_in_time_join, status_lookup_join
+from comtam.operators.joins import (
+    header_line_join,
+    point_in_time_join,
+    resolve_overlaps,
+    status_lookup_join,
+)
 from comtam.operators.merges import merge_upsert
 from comtam.sources.tables import Lakehouse
 
@@ -65,6 +70,19 @@ DIM_TABLES = {
 }
 
 
+def fact_versions(entity: str, history: DataFrame) -> DataFrame:
+    """What the fact needs of a silver history: id, surrogate key and validity.
+
+    A customer who returns with an older update time has versions that overlap.
+    Of those valid at a moment, the one opened by the latest snapshot counts, so
+    that no order line appears twice.
+    """
+    key, name = {"customers": ("customer_id", "customer_key"), "branches": ("branch_id", "branch_key"),
+                 "products": ("product_id", "product_key"), "payments": ("payment_id", "payment_key")}[entity]
+    keyed = history.select(key, surrogate_key(key, "effective_from").alias(name), "effective_from", "effective_to", "ingest_date")
+    return resolve_overlaps(keyed, key)
+
+
 def dim_order_status(spark: SparkSession) -> DataFrame:
     """The three order statuses; replaced, never appended, on each run."""
     return spark.createDataFrame(schemas.ORDER_STATUSES, "status_key long, status_name string, description string")
@@ -96,6 +114,7 @@ def build_fact(
 
     Customer, branch and payment versions are those valid at the order's
     ``created_at``; the product version is the one valid at the line's. A line
+    The four dimensions come from :func:`fact_versions`. A line
     must fall on its order's calendar day, so each event day is built from that
     day's orders and lines alone. Prices come from the line, not the
     dimension. ``event_days`` limits the build to some days (partition-pruned
@@ -112,10 +131,10 @@ def build_fact(
     j = header_line_join(i, o, "order_id", how)
     same_day = F.to_date("i_created_at") == F.to_date("o_created_at")
     j = j.where(same_day) if how == "inner" else j.withColumn("_same_day", same_day)
-    j = point_in_time_join(j, customers, "customer_id", "o_created_at", how, keep=["customer_key"], broadcast_limit=None)
-    j = point_in_time_join(j, branches, "branch_id", "o_created_at", how, keep=["branch_key"], broadcast_limit=None)
-    j = point_in_time_join(j, payments, "payment_id", "o_created_at", how, keep=["payment_key"], broadcast_limit=None)
-    j = point_in_time_join(j, products, "product_id", "i_created_at", how, keep=["product_key"], broadcast_limit=None)
+    j = point_in_time_join(j, customers, "customer_id", "o_created_at", how, keep=["customer_key"])
+    j = point_in_time_join(j, branches, "branch_id", "o_created_at", how, keep=["branch_key"])
+    j = point_in_time_join(j, payments, "payment_id", "o_created_at", how, keep=["payment_key"])
+    j = point_in_time_join(j, products, "product_id", "i_created_at", how, keep=["product_key"])
     if how == "inner":
         j = status_lookup_join(j, statuses)
     else:

@@ -103,8 +103,8 @@ def fact_unresolved_lines(star: Star) -> DataFrame:
     """Lines the fact drops, each with the first lookup it fails."""
     orders = star.orders.withColumn("_has_order", F.lit(True))
     wide = gold.build_fact(
-        orders.drop("_has_order"), star.items, star.dim_customers, star.dim_branches,
-        star.dim_products, star.dim_payments, star.dim_order_status, how="left",
+        star.orders, star.items, star.versions("customers"), star.versions("branches"),
+        star.versions("products"), star.versions("payments"), star.dim_order_status, how="left",
     )
     # build_fact(how="left") keeps every line; mark lines whose order exists.
     known = orders.select("order_id", "_has_order")

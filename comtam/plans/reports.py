@@ -227,12 +227,16 @@ def star_rollup(star: Star, by: dict[str, list[str]], where: Column | None = Non
     ``completed_only`` is false."""
     f = star.completed_fact() if completed_only else star.fact
     cols: list[str] = list(by.get("fact", []))
+    named = [attr for entity, attrs in by.items() if entity != "fact" for attr in attrs]
     for entity, attrs in by.items():
         if entity == "fact":
             continue
         key, prop = ROLLUP_DIMS[entity]
-        f = _with_dim(f, getattr(star, prop), key, list(attrs))
-        cols.extend(attrs)
+        # An attribute that several dimensions have is told apart by its dimension.
+        names = {a: f"{entity}_{a}" if named.count(a) > 1 else a for a in attrs}
+        dim = getattr(star, prop).select(key, *(F.col(a).alias(n) for a, n in names.items()))
+        f = _with_dim(f, dim, key, list(names.values()))
+        cols.extend(names.values())
     if where is not None:
         f = f.where(where)
     agg = f.groupBy(*cols).agg(

@@ -275,11 +275,6 @@ def orders_day(messages_day: DataFrame, target: DataFrame) -> DataFrame:
     return merge_insert_only(target, best, ["order_id"])
 
 
-def order_items_day(messages_day: DataFrame, target: DataFrame) -> DataFrame:
-    """Rows one ingest day adds to silver order items (no status filter)."""
-    best = _pick(_item_rows(item_candidates(messages_day)), "order_items_id", schemas.SILVER_ORDER_ITEMS, False)
-    return merge_insert_only(target, best, ["order_items_id"])
-
 
 def final_silver_orders(messages: DataFrame) -> DataFrame:
     """Silver orders after every landed day ran in order: each order comes
@@ -296,27 +291,10 @@ SILVER_ORDERS_TABLE = "silver.orders_cleaned"
 SILVER_ITEMS_TABLE = "silver.order_items_cleaned"
 
 
-def stored_keys_for(lake: Lakehouse, table: str, schema: T.StructType, candidates: DataFrame) -> DataFrame:
-    """The part of a day-partitioned silver table that can hold the
-    candidates' ids: the partitions of their event days plus the one for rows
-    without a time. Exact because an id's event time, once known, never
-    changes; if any candidate lacks a time, every partition is read."""
-    days = [r[0] for r in candidates.select(F.to_date("created_at")).distinct().collect()]
-    if any(d is None for d in days):
-        return lake.read_by_day(table, schema)
-    return lake.read_by_day(table, schema, days + [None])
-
-
 def _insert_day(lake: Lakehouse, best: DataFrame, table: str, schema: T.StructType, key: str) -> None:
-    # The day's candidates are read twice (their event days, then the merge),
-    # so they are kept for the length of the job; a lost block is recomputed
-    # from its lineage.
-    best = best.persist()
-    try:
-        target = stored_keys_for(lake, table, schema, best)
-        lake.write_by_day(merge_insert_only(target, best, [key]), table, "created_at")
-    finally:
-        best.unpersist()
+    """Append the rows whose id isn't stored on any day: a message sent again can
+    carry another event time. Of the stored table only the ids are read."""
+    lake.write_by_day(merge_insert_only(lake.read_by_day(table, schema), best, [key]), table, "created_at")
 
 
 def order_rows(bronze_orders: DataFrame) -> DataFrame:
@@ -332,7 +310,7 @@ def item_rows(bronze_items: DataFrame) -> DataFrame:
 
 def run_orders_day(lake: Lakehouse, bronze_orders: DataFrame, day, rows: DataFrame | None = None) -> None:
     """Append one ingest day's new orders to the day-partitioned silver table.
-    Only the key column of the touched partitions of the stored table is read;
+    Only the key column of the stored table is read;
     rerunning a day adds nothing. ``rows`` is :func:`order_rows` of the log
     when the caller runs many days."""
     rows = rows if rows is not None else order_rows(bronze_orders)

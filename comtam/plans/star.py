@@ -61,6 +61,10 @@ class Star:
     def dim(self, entity: str) -> DataFrame:
         return gold.DIM_BUILDERS[entity](self.history(entity))
 
+    def versions(self, entity: str) -> DataFrame:
+        """The dimension as the fact joins it, without overlaps."""
+        return gold.fact_versions(entity, self.history(entity))
+
     @cached_property
     def dim_customers(self) -> DataFrame:
         return self.dim("customers")
@@ -84,8 +88,8 @@ class Star:
     @cached_property
     def fact(self) -> DataFrame:
         return gold.build_fact(
-            self.orders, self.items, self.dim_customers, self.dim_branches,
-            self.dim_products, self.dim_payments, self.dim_order_status,
+            self.orders, self.items, self.versions("customers"), self.versions("branches"),
+            self.versions("products"), self.versions("payments"), self.dim_order_status,
         )
 
     def completed_fact(self) -> DataFrame:
@@ -103,12 +107,14 @@ class Star:
 
 
 _COMPLETE = "_COMPLETE"
+# Raise this when a rule of the published tables changes: older copies are then left alone.
+STAR_VERSION = 2
 
 
 def landed_fingerprint(spark: SparkSession, data_dir: str) -> str:
     """A short hash of the landed files' names, sizes and modification times,
     so published tables are rebuilt whenever the landed data changes."""
-    parts = []
+    parts = [f"version:{STAR_VERSION}"]
     for name in [ORDER_LOG, ITEM_LOG, *SNAPSHOT_TABLES.values()]:
         fs, path = fs_path(spark, landed_path(data_dir, name))
         if not fs.exists(path):
@@ -163,8 +169,8 @@ def publish_star(spark: SparkSession, data_dir: str, root: str) -> None:
             f.result()
     stored = PublishedStar(spark, data_dir, root)
     gold.build_fact(
-        stored.orders, stored.items, stored.dim("customers"), stored.dim("branches"),
-        stored.dim("products"), stored.dim("payments"), stored.dim_order_status,
+        stored.orders, stored.items, stored.versions("customers"), stored.versions("branches"),
+        stored.versions("products"), stored.versions("payments"), stored.dim_order_status,
     ).write.parquet(f"{root}/fact")
 
 

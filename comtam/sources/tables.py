@@ -73,7 +73,7 @@ class Lakehouse:
         overwrite then replaces the table from the staged copy, and the
         staging folder (made by this call) is removed."""
         staging = self._stage(df, name, partition_by)
-        writer = self.spark.read.parquet(staging).write.mode("overwrite")
+        writer = self.spark.read.schema(df.schema).parquet(staging).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
@@ -86,7 +86,7 @@ class Lakehouse:
         staging = None
         if staged and self.exists(name):
             staging = self._stage(df, name, partition_by)
-            source = self.spark.read.parquet(staging)
+            source = self.spark.read.schema(df.schema).parquet(staging)
         (
             source.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
