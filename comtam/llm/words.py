@@ -42,7 +42,7 @@ _tables: dict[int, np.ndarray] = {}
 
 def _powers(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1), modulo 2**64."""
-    if len(_tables.get(base, ())) < n:
+    if base not in _tables or len(_tables[base]) < n:
         table = np.full(max(n, PIECE_BYTES + 1), base, dtype=np.uint64)
         table[0] = 1
         _tables[base] = np.multiply.accumulate(table)
