@@ -31,6 +31,8 @@ ORDER = 6
 MOST_NODES = 1 << 22
 PIECES = 64
 SPACE, END = 32, 10
+# Spreads the letters over all byte values, so keys that share high bits are few.
+_SPREAD = np.uint8(167)
 _STEP = 1 / 3000  # of stored base-10 logarithms; 65535 of them reach down to -21.8
 
 
@@ -38,6 +40,7 @@ def letters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     """The model's bytes of consecutive texts, and where each text's start.
 
     Each text begins with ORDER - 1 bytes of context: zeros and an end mark.
+    Bytes are renumbered, one to one; zero stays zero.
     """
     starts, ends = word_spans(data, offsets)
     first = np.searchsorted(starts, offsets)
@@ -56,7 +59,7 @@ def letters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     out[index] = np.maximum(own, 1)
     out[place + length] = SPACE
     out[at[1:] - 1] = END
-    return out, at
+    return out * _SPREAD, at
 
 
 def _grams(text: np.ndarray, at: np.ndarray) -> np.ndarray:
