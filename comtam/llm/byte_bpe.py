@@ -14,6 +14,7 @@ import base64
 import hashlib
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,9 @@ CACHED_UNITS = 400_000
 _NONE = np.int64(1) << 62
 
 
-def read_ranks(lines: list[bytes]) -> dict[bytes, int]:
-    return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
+def read_ranks(file: bytes) -> dict[bytes, int]:
+    """The tokens and ranks in the content of a .tiktoken file."""
+    return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in file.splitlines() if line.strip())}
 
 
 def join_slices(data: np.ndarray, starts: np.ndarray, picks: np.ndarray) -> np.ndarray:
@@ -200,35 +202,41 @@ class TextEncoder:
         return [join_slices(self.ids, self.starts, units) for units in found]
 
 
-def encode_texts(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+@lru_cache(maxsize=1)
+def text_encoder(ranks: bytes) -> TextEncoder:
+    """The encoder of this process, which later tasks find warm."""
+    return TextEncoder(BytePairs(read_ranks(ranks)))
+
+
+def encode_texts(documents: DataFrame, ranks: bytes) -> DataFrame:
     """``documents`` with their texts' ``ids`` (array of int) in place of a
-    column of that name. A null text is empty and has no ids."""
+    column of that name, by the ranks in the .tiktoken file ``ranks``. A null
+    text is empty and has no ids."""
     documents = documents.drop("ids")
     return _with_ids(documents, ranks, "ids array<int>", lambda ids, _: [pa.array([x.astype(np.int32) for x in ids], pa.list_(pa.int32()))])
 
 
-def _with_ids(documents: DataFrame, ranks: dict[bytes, int], fields: str, columns) -> DataFrame:
+def _with_ids(documents: DataFrame, ranks: bytes, fields: str, columns) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema) + ", " + fields
     at = documents.columns.index("text")
     names = [x.split()[0] for x in fields.split(", ")]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = BytePairs(shared.value)
-        encoder = TextEncoder(pairs)
+        encoder = text_encoder(shared.value)
         for batch in batches:
             for first, _, offsets in utf8_pieces(batch.column(at)):
                 part = batch.slice(first, len(offsets) - 1)
-                made = columns(encoder.encode([t or "" for t in part.column(at).to_pylist()]), pairs)
+                made = columns(encoder.encode([t or "" for t in part.column(at).to_pylist()]), encoder.pairs)
                 yield pa.RecordBatch.from_arrays([*part.columns, *made], names=[*part.schema.names, *names])
 
     return documents.mapInArrow(encode, schema)
 
 
-def token_digests(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+def token_digests(documents: DataFrame, ranks: bytes) -> DataFrame:
     """doc_id, the number of tokens of its text, a digest of the ids as decimals
     joined by commas, and one of the bytes that the ids decode to."""
-    decimals = np.frombuffer(b"".join(b"%d," % k for k in range(max(ranks.values()) + 1)), np.uint8)
+    decimals = np.frombuffer(b"".join(b"%d," % k for k in range(max(read_ranks(ranks).values()) + 1)), np.uint8)
     starts = np.concatenate([[0], np.flatnonzero(decimals == ord(",")) + 1])
 
     def digests(ids: list[np.ndarray], pairs: BytePairs) -> list[pa.Array]:
@@ -242,10 +250,10 @@ def token_digests(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return made.drop("text")
 
 
-def ranks_of(path: str | None = None) -> dict[bytes, int]:
-    """The ranks in a .tiktoken file, by default the multilingual one in TOKENIZER_DIR."""
+def ranks_of(path: str | None = None) -> bytes:
+    """A .tiktoken file, by default the multilingual one in TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as file:
-        return read_ranks(file.readlines())
+        return file.read()
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
