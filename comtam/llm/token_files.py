@@ -17,6 +17,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -151,11 +152,14 @@ def shards_in(data: bytes) -> Iterator[TokenShard]:
         at += shard.length + 1
 
 
+_SIGNS = b".,;:!?#$%&*"
+
+
 class WordEncoder:
     """A tokenizer of the tokenizers library that ignores case and white space,
     with its results for the words between white space kept for later texts."""
 
-    def __init__(self, definition: str, kept: int = 600_000):
+    def __init__(self, definition: str, kept: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
         from tokenizers import Tokenizer
 
@@ -163,17 +167,32 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.kept, self.known = kept, {}
 
+    def _learn(self, words: list[bytes]) -> None:
+        made = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        self.known.update((word, np.array(x.ids, dtype="<u4").tobytes()) for word, x in zip(words, made, strict=True))
+
     def encode(self, text: str) -> np.ndarray:
         if len(self.known) > self.kept:
             self.known.clear()
         words = text.encode().lower().split()  # ASCII letters and white space only
         new = [w for w in dict.fromkeys(words) if w not in self.known]
         if new:
-            for word, made in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False), strict=True):
-                self.known[word] = np.array(made.ids, dtype="<u4").tobytes()
+            # Signs after a letter or digit are a token of their own, so a word
+            # is the same before any of them.
+            bare = {w: w.rstrip(_SIGNS) for w in new}
+            cut = {w: b for w, b in bare.items() if b != w and b[-1:].isalnum()}
+            parts = [w for w in new if w not in cut] + [x for w, b in cut.items() for x in (b, w[len(b) :])]
+            self._learn([w for w in dict.fromkeys(parts) if w not in self.known])
+            self.known.update((w, self.known[b] + self.known[w[len(b) :]]) for w, b in cut.items())
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
 
 
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """The encoder of this process, which later tasks find warm."""
+    return WordEncoder(definition)
+
+
 def write_token_files(documents: DataFrame, definition: str, path: str, end: int = END) -> None:
     """Encode whole texts and write their ids, each document's followed by
     ``end``, as shards into the new folder ``path``, ascending by doc_id.
@@ -185,7 +204,7 @@ def write_token_files(documents: DataFrame, definition: str, path: str, end: int
     shared = documents.sparkSession.sparkContext.broadcast(definition)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shared.value)
+        encoder = word_encoder(shared.value)
         held: list[np.ndarray] = []
         doc_ids: list[int] = []
         size = 0
