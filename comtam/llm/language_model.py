@@ -152,10 +152,11 @@ def _count_grams(documents: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray
 
 class AscendingKeys:
     """Elias-Fano form of ascending numbers: ``low`` bits of each number are
-    stored as they are; the others say where numbers that share them begin."""
+    stored as they are; the others say where numbers that share them begin.
+    There are a few such places for each number, so that searches are short."""
 
     def __init__(self, keys: np.ndarray, limit: int):
-        self.low = max(0, int(limit // max(1, len(keys))).bit_length() - 1)
+        self.low = max(0, int(limit // max(1, len(keys))).bit_length() - 3)
         self.lows = (keys & ((1 << self.low) - 1)).astype(np.uint8 if self.low <= 8 else np.uint32)
         self.begins = np.searchsorted(keys >> self.low, np.arange((limit >> self.low) + 2)).astype(np.uint32)
 
