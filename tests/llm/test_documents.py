@@ -129,7 +129,6 @@ def test_benchmark_items_in_long_documents(spark):
 def test_archives_read_back_in_any_split(spark, tmp_path, split):
     rnd = random.Random(4)
     pages = [(k, "http://a b", "".join(rnd.choices("abc<>é\n", k=rnd.randint(0, 900)))) for k in range(30)]
-    # Stored uncompressed inside a payload, these bytes look like the start of a record.
     pages += [(31, None, None), (32, "u", "y" * 100), (30, "u", "y" * 100), (33, "u", "z" * 99), (34, "u", "z" * 99), (None, "u", "y" * 100)]
     records = warc.page_records(spark.createDataFrame(pages, "page_id long, url string, html string"))
     warc.write_archives(records.coalesce(1), str(tmp_path / "a"))
