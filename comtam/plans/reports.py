@@ -209,33 +209,42 @@ def new_vs_returning_daily(star: Star) -> DataFrame:
     )
 
 
+# Dimension: the fact's key, the dimension's own key, its name before attributes
+# that others have too, and its table.
 ROLLUP_DIMS = {
-    "customers": ("customer_key", "dim_customers"),
-    "branches": ("branch_key", "dim_branches"),
-    "products": ("product_key", "dim_products"),
-    "payments": ("payment_key", "dim_payments"),
+    "customers": ("customer_key", "customer_key", "customer", lambda star: star.dim_customers),
+    "branches": ("branch_key", "branch_key", "branch", lambda star: star.dim_branches),
+    "products": ("product_key", "product_key", "product", lambda star: star.dim_products),
+    "payments": ("payment_key", "payment_key", "payment", lambda star: star.dim_payments),
+    "statuses": ("status_key", "status_key", "status", lambda star: star.dim_order_status),
+    "dates": ("order_date_key", "date_key", "date", lambda star: dim_date(star.spark)),
 }
 
 
 def star_rollup(star: Star, by: dict[str, list[str]], where: Column | None = None, completed_only: bool = True) -> DataFrame:
     """Roll the fact up by attributes of any dimensions, e.g.
-    ``{"products": ["category_name"], "branches": ["city"]}``, with units,
+    ``{"products": ["category_name"], "dates": ["year"]}``, with units,
     revenue, cost, profit and distinct orders. Each dimension is joined on its
     surrogate key, so every line sees the version valid when it was sold;
     fact columns (``order_date_key``, ``created_at``...) can be used in
-    ``by`` under the key ``"fact"``. Canceled lines are left out unless
-    ``completed_only`` is false."""
+    ``by`` under the key ``"fact"``.
+
+    An attribute that another chosen dimension or the fact has too is named
+    after its dimension: ``branch_city`` and ``customer_city``. ``where`` filters
+    by the fact's columns and the chosen attributes, by these names. Canceled
+    lines are left out unless ``completed_only`` is false.
+    """
     f = star.completed_fact() if completed_only else star.fact
     cols: list[str] = list(by.get("fact", []))
-    named = [attr for entity, attrs in by.items() if entity != "fact" for attr in attrs]
+    named = [*f.columns, *(attr for entity, attrs in by.items() if entity != "fact" for attr in attrs)]
     for entity, attrs in by.items():
         if entity == "fact":
             continue
-        key, prop = ROLLUP_DIMS[entity]
-        # An attribute that several dimensions have is told apart by its dimension.
-        names = {a: f"{entity}_{a}" if named.count(a) > 1 else a for a in attrs}
-        dim = getattr(star, prop).select(key, *(F.col(a).alias(n) for a, n in names.items()))
-        f = _with_dim(f, dim, key, list(names.values()))
+        key, own_key, short, table = ROLLUP_DIMS[entity]
+        names = {a: f"{short}_{a}" if named.count(a) > 1 else a for a in attrs}
+        # Versions that opened at the same moment share a key; the line counts once.
+        chosen = table(star).groupBy(F.col(own_key).alias(key)).agg(F.max(F.struct(*_opened(table(star)), *attrs)).alias("_v"))
+        f = f.join(chosen.select(key, *(F.col("_v")[a].alias(n) for a, n in names.items())), key)
         cols.extend(names.values())
     if where is not None:
         f = f.where(where)
@@ -248,6 +257,19 @@ def star_rollup(star: Star, by: dict[str, list[str]], where: Column | None = Non
     return agg.withColumn("profit", (F.col("revenue") - F.col("cost")).cast(MONEY))
 
 
+def _opened(dimension: DataFrame) -> list[Column]:
+    """What tells which of several versions with one key is valid longest."""
+    return [F.col("effective_to").alias("_to")] if "effective_to" in dimension.columns else []
+
+
+def revenue_by_cities(star: Star) -> DataFrame:
+    """Completed units, revenue, cost, profit and orders by the city of the
+    branch and the city of the customer; the walk-in guest has none."""
+    return star_rollup(star, {"branches": ["city"], "customers": ["city"]}).select(
+        "branch_city", "customer_city", "units", "revenue", "cost", "profit", "orders"
+    )
+
+
 def revenue_by_city_category(star: Star) -> DataFrame:
     """Completed units, revenue, cost, profit and orders by branch city and
     product category, each from the version valid when the line was sold."""
@@ -278,3 +300,4 @@ customer_rfm_query = _query(customer_rfm)
 cohort_retention_query = _query(cohort_retention)
 new_vs_returning_daily_query = _query(new_vs_returning_daily)
 revenue_by_city_category_query = _query(revenue_by_city_category)
+revenue_by_cities_query = _query(revenue_by_cities)

@@ -62,6 +62,6 @@ def test_an_empty_partition_overwrite_changes_nothing(spark):
 
 def test_bootstrapped_bronze_tables_can_be_read(spark):
     lake = Lakehouse(spark, new_run_dir(spark, "bootstrap"))
-    bootstrap.lakehouse_bootstrap(lake)
+    bootstrap.lakehouse_bootstrap(lake, prefix="readable_")
     for name in (*bronze.MASTER_TABLES, "orders", "order_items"):
         assert bronze.read_bronze(lake, name).count() == 0

@@ -41,3 +41,14 @@ def test_branch_status_periods_cover_every_version_once(spark, sf_small):
         if a[0] == b[0]:
             assert a[2] <= b[1]
             assert a[2] < b[1] or a[3] != b[3]
+
+
+def test_rollup_tells_equal_names_apart_and_keeps_every_line(spark, sf_small):
+    star = published_star(spark, sf_small)
+    total = star.completed_fact().agg(F.sum(F.col("quantity") * F.col("unit_price")), F.sum("quantity")).first()
+    cities = reports.revenue_by_cities(star)
+    assert cities.columns[:2] == ["branch_city", "customer_city"]
+    assert tuple(cities.agg(F.sum("revenue"), F.sum("units")).first()) == tuple(total)
+    months = reports.star_rollup(star, {"dates": ["month", "year"], "statuses": ["status_name"]}, F.col("month") == 3, completed_only=False)
+    expected = star.fact.where("month(created_at) = 3").groupBy("status_key").count().count()
+    assert months.count() == expected and {r.month for r in months.collect()} == {3}
