@@ -13,7 +13,8 @@ its rarest shingles and keeps those that occur in them often enough.
    size, not to their pairs.
 4. Where a list still spans several groups, the documents outside its largest
    group search their lists (``search_lists``) for partners elsewhere, and
-   every one found is compared exactly.
+   every one found is compared exactly. As each of a pair may leave out lists
+   that the other searches, a part of the overlap is enough to be found.
 
 No link between different groups is lost by this, whatever the frequencies;
 they only decide how much is read.
@@ -201,8 +202,10 @@ def search_lists(lists: list[np.ndarray], needed: int) -> list[int]:
 def _search(queries: DataFrame) -> DataFrame:
     """(a, b): the partners that each query finds in its lists.
 
-    The rows of a query stand together: its size, its group, and one row for
-    each list with the ids, sizes and groups in it.
+    The rows of a query stand together: its size, its group, how many lists it
+    leaves out, and one row for each other list with the ids, sizes and groups
+    in it. Every list that a pair shares is searched by at least one of the two,
+    so one of them meets the other in half of these lists or more.
     """
 
     def partners(rows: list[dict]) -> Iterator[tuple[int, int]]:
@@ -215,6 +218,7 @@ def _search(queries: DataFrame) -> DataFrame:
         shared = needed_overlap(n, size)
         # Beyond the rare elements of one of the two, the rest of that one can meet.
         least = np.maximum(1, np.minimum(shared - n + rare_length(n), shared - size + rare_length(size)))
+        least = np.maximum(-(-least // 2), least - rows[0]["skipped"])
         fits = (group != own) & (every != query) & (WHOLE * np.minimum(n, size) >= PART * np.maximum(n, size)) & (least <= len(rows))
         if not fits.any():
             return
@@ -339,10 +343,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     part = F.pmod(F.xxhash64("id"), F.lit(-(-longest // LIST_PART) or 1)).alias("part")
     entries = lists.join(open_lists, "shingle")
     packed = entries.groupBy("shingle", part).agg(F.collect_list(F.struct("id", "n", "own")).alias("l"))
+    skipped = entries.where("own = largest").groupBy(F.col("id").alias("query")).agg(F.count("*").alias("skipped"))
     queries = (
         entries.where("own != largest").select("shingle", F.col("id").alias("query"), F.col("n").alias("size"), "own")
-        .join(packed, "shingle")
-        .select("query", "size", "own", "part", F.col("l.id").alias("ids"), F.col("l.n").alias("sizes"), F.col("l.own").alias("groups"))
+        .join(skipped, "query", "left").join(packed, "shingle")
+        .select("query", "size", "own", F.coalesce("skipped", F.lit(0)).alias("skipped"), "part", F.col("l.id").alias("ids"), F.col("l.n").alias("sizes"), F.col("l.own").alias("groups"))
     )
     found = _search(queries).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     links = near.unionByName(_links(staging.table(found, "found"), elements))

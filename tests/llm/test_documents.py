@@ -82,6 +82,21 @@ def test_near_duplicates_are_all_links(documents, texts):
     assert {r.doc_id for r in kept.collect()} == {r[2] for r in components(texts)} | {None}
 
 
+def test_links_between_groups_of_copies_are_found(spark):
+    """Two versions of a text just similar enough, each with a shortened copy."""
+    rnd = random.Random(3)
+    rows = []
+    for k in range(24):
+        one = [f"w{k}x{n}" for n in range(1004)]
+        two = [*one[:430], *(f"v{k}x{n}" for n in range(125)), *one[555:]]
+        cut = rnd.randint(120, 230)
+        made = [one, one[cut:], two, two[:-cut]]
+        rnd.shuffle(made)
+        rows += [" ".join(x) for x in made]
+    texts = list(enumerate(rows))
+    assert set(rows_of(jaccard_join.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")))) == components(texts)
+
+
 def test_list_search_counts_occurrences():
     rnd = random.Random(1)
     for _ in range(200):
