@@ -2,21 +2,17 @@
 
 A text counts as its lower-case words with one space between them and an end
 mark. The model gives each byte's probability after up to ORDER - 1 bytes before it,
-so it also knows words that it hasn't seen. Its n-grams form a trie: a node's
-key is its parent's number and its last byte, which makes the keys of a level
-ascending, and the level keeps them in Elias-Fano form: the low bits as they
-are, the high bits as monotone pointers. Moving on in a text is a search among
-the successors of the current context. Smoothed probabilities and back-off
-weights take two bytes each. Levels are flat buffers.
-
-N-grams rarer than one in MOST_NODES are left to shorter contexts; so a level has
-at most MOST_NODES nodes, however large the corpus.
+so it also knows words that it hasn't seen. Every n-gram counts, however rare.
+
+The model is never in one place. Texts are packed into chunks, and each chunk
+asks for its different n-grams once. N-grams whose contexts end in the same two
+bytes meet in one shard, which has all counts that their smoothing needs, and
+the chunk gets the logarithms back, two bytes each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +24,6 @@ from comtam.llm.staging import Staging
 from comtam.llm.words import _LOWER, utf8_pieces, word_hashes, word_spans
 
 ORDER = 6
-MOST_NODES = 1 << 22
-PIECES = 64
 SPACE, END = 32, 10
 # Spreads the letters over all byte values, so keys that share high bits are few.
 _SPREAD = np.uint8(167)
@@ -79,160 +73,137 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
-def _count_grams(documents: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """For each length of n-gram those kept, ascending, and their counts.
+def _stored(logs: np.ndarray) -> np.ndarray:
+    return np.clip(np.round(-logs / _STEP), 0, 65535).astype(np.uint16)
+
+
+def _pair_chances(pairs: np.ndarray) -> np.ndarray:
+    """The probability of each byte after each other one, from their counts."""
+    seen, kinds = pairs.sum(axis=1, keepdims=True), (pairs > 0).sum(axis=1, keepdims=True)
+    single = (pairs.sum(axis=0) + 1) / (pairs.sum() + 256)
+    return np.where(seen > 0, (pairs + kinds * single) / np.maximum(seen + kinds, 1), single)
 
-    N-grams are dealt by their last three bytes, so sums over all that precede
-    are complete where they are made; shorter ones are added up at the end.
+
+def gram_chances(grams: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The probability of the last byte of each of the ascending ``grams``.
+
+    Witten-Bell smoothing: a context falls back as often as it has shown a new
+    byte. ``counts`` are zero for n-grams that were not learned. All n-grams
+    whose contexts end in the same two bytes must be given together.
     """
+    shorter, chance = np.arange(1 << 16, dtype=np.uint64), pairs.ravel()
+    for length in range(3, ORDER + 1):
+        own, seen = _summed(grams & np.uint64((1 << 8 * length) - 1), counts)
+        fallen = chance[np.searchsorted(shorter, own & np.uint64((1 << 8 * length - 8) - 1))]
+        context = own >> np.uint64(8)
+        context = np.cumsum(np.append(False, context[1:] != context[:-1]))
+        total, kinds = np.bincount(context, seen)[context], np.bincount(context, seen > 0)[context]
+        # A context that reaches back before the text is no longer than the one before it.
+        known = (total > 0) & (own >> np.uint64(8 * length - 8) > 0)
+        shorter, chance = own, np.where(known, (seen + kinds * fallen) / np.maximum(total + kinds, 1), fallen)
+    return chance
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, new = np.zeros(0, np.uint64), np.zeros(0, np.int64), []
 
-        def settle() -> None:
-            nonlocal keys, counts
-            if new:
-                keys, counts = _summed(np.concatenate([keys, *(x[0] for x in new)]), np.concatenate([counts, *(x[1] for x in new)]))
-                new.clear()
+_CHUNK = "doc_id array<long>, hash array<long>, held_out array<boolean>, n_words binary, letters binary, starts binary"
 
-        def dealt() -> pa.RecordBatch:
-            piece = (keys & np.uint64(0xFFFFFF)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(58)
-            own = [piece == k for k in range(PIECES)]
-            return pa.record_batch({
-                "piece": pa.array(range(PIECES), pa.int32()), "grams": pa.array([keys[x].tobytes() for x in own], pa.binary()),
-                "counts": pa.array([counts[x].astype(np.uint32).tobytes() for x in own], pa.binary()),
-            })
 
+def _chunks(texts: DataFrame) -> DataFrame:
+    """Some megabytes of texts in each row, as the model's bytes."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, offsets in utf8_pieces(batch.column(0)):
-                codes = np.sort(_grams(*letters(data, offsets)))
-                first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
-                new.append((codes[first], np.diff(np.append(first, len(codes)))))
-                if sum(len(x[0]) for x in new) > 2_000_000:
-                    settle()
-                if len(keys) > 4_000_000:
-                    yield dealt()
-                    keys, counts = keys[:0], counts[:0]
-        settle()
-        yield dealt()
-
-    def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for batch in batches:
-            rows = batch.to_pylist()
-            keys, counts = _summed(
-                np.concatenate([keys, *(np.frombuffer(r["grams"], np.uint64) for r in rows)]),
-                np.concatenate([counts, *(np.frombuffer(r["counts"], np.uint32).astype(np.int64) for r in rows)]))
-        for length in range(ORDER, 2, -1):
-            keys, counts = _summed(keys & np.uint64((1 << 8 * length) - 1), counts)
-            whole = keys >> np.uint64(8 * length - 8) > 0
-            yield pa.record_batch({
-                "length": pa.array([length], pa.int32()), "total": pa.array([int(counts.sum())]),
-                "grams": pa.array([keys[whole].tobytes()], pa.binary()), "counts": pa.array([counts[whole].tobytes()], pa.binary()),
-            })
-
-    pieces = documents.select("text").mapInArrow(count, "piece int, grams binary, counts binary").groupBy("piece").applyInArrow(add, "length int, total long, grams binary, counts binary")
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for first, data, offsets in utf8_pieces(batch.column(1)):
+                n_words = np.diff(np.searchsorted(word_spans(data, offsets)[0], offsets))
+                rows = batch.slice(first, len(n_words))
+                text, at = letters(data, offsets)
+                yield pa.record_batch({
+                    **{name: pa.ListArray.from_arrays(pa.array([0, len(n_words)], pa.int32()), rows.column(k)) for name, k in (("doc_id", 0), ("hash", 2), ("held_out", 3))},
+                    **{name: pa.array([x.tobytes()], pa.binary()) for name, x in (("n_words", n_words.astype(np.int64)), ("letters", text), ("starts", at.astype(np.int64)))},
+                })
+
+    return texts.mapInArrow(pack, _CHUNK).withColumn("chunk", F.monotonically_increasing_id())
+
+
+def _chunk_grams(text: bytes, starts: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram of each predicted byte, and the place of its text in the chunk."""
+    at = np.frombuffer(starts, np.int64)
+    return _grams(np.frombuffer(text, np.uint8), at), np.repeat(np.arange(len(at) - 1), np.diff(at) - ORDER + 1)
+
+
+def _by_shard(grams: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the n-grams by shard, and where each shard starts in it."""
+    mixed = (grams >> np.uint64(8) & np.uint64(0xFFFF)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+    shard = (mixed % np.uint64(shards)).astype(np.uint16 if shards < 65536 else np.uint32)
+    order = np.argsort(shard, kind="stable")
+    return order, np.searchsorted(shard[order], np.arange(shards + 1))
+
+
+def _letter_scores(chunks: DataFrame) -> DataFrame:
+    """doc_id, hash, held_out, n_words and score of each text in ``chunks``."""
+    spark = chunks.sparkSession
+    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << 16, dtype=np.int64)
         for batch in batches:
             for row in batch.to_pylist():
-                keys, counts = np.frombuffer(row["grams"], np.uint64), np.frombuffer(row["counts"], np.int64)
-                often = counts * MOST_NODES >= total
-                yield pa.record_batch({"length": pa.array([row["length"]], pa.int32()), "grams": pa.array([keys[often].tobytes()], pa.binary()), "counts": pa.array([counts[often].tobytes()], pa.binary())})
-
-    staging = Staging(documents.sparkSession, "language-model")
-    pieces = staging.table(pieces, "grams")
-    total = pieces.where(F.col("length") == 3).agg(F.sum("total")).first()[0] or 0
-    found = [[] for _ in range(ORDER + 1)]
-    for row in pieces.mapInArrow(keep, "length int, grams binary, counts binary").toLocalIterator():
-        found[row["length"]].append((np.frombuffer(row["grams"], np.uint64), np.frombuffer(row["counts"], np.int64)))
-    levels = {n: _summed(*(np.concatenate([np.zeros(0, t), *(x[k] for x in found[n])]) for k, t in ((0, np.uint64), (1, np.int64)))) for n in range(3, ORDER + 1)}
-    return levels
-
-
-class AscendingKeys:
-    """Elias-Fano form of ascending numbers: ``low`` bits of each number are
-    stored as they are; the others say where numbers that share them begin.
-    There are a few such places for each number, so that searches are short."""
-
-    def __init__(self, keys: np.ndarray, limit: int):
-        self.low = max(0, int(limit // max(1, len(keys))).bit_length() - 3)
-        self.lows = (keys & ((1 << self.low) - 1)).astype(np.uint8 if self.low <= 8 else np.uint32)
-        self.begins = np.searchsorted(keys >> self.low, np.arange((limit >> self.low) + 2)).astype(np.uint32)
-
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The place of each key, or -1."""
-        high, low = keys >> self.low, (keys & ((1 << self.low) - 1)).astype(self.lows.dtype)
-        at, end = self.begins[high].astype(np.int64), self.begins[high + 1]
-        found = np.full(len(keys), -1, dtype=np.int64)
-        left = np.flatnonzero(at < end)
-        at, end, low = at[left], end[left], low[left]
-        while len(left):
-            stored = self.lows[at]
-            hit = stored == low
-            found[left[hit]] = at[hit]
-            at += 1
-            more = (stored < low) & (at < end)
-            left, at, end, low = left[more], at[more], end[more], low[more]
-        return found
+                grams, text = _chunk_grams(row["letters"], row["starts"])
+                total += np.bincount((grams[~np.array(row["held_out"], bool)[text]] & np.uint64(0xFFFF)).astype(np.int64), minlength=1 << 16)
+        pair = np.flatnonzero(total)
+        yield pa.record_batch({"pair": pa.array(pair), "n": pa.array(total[pair])})
 
+    pairs = np.zeros(1 << 16)
+    for row in chunks.select("letters", "starts", "held_out").mapInArrow(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        pairs[row["pair"]] = row["n"]
+    chances = spark.sparkContext.broadcast(_pair_chances(pairs.reshape(256, 256)))
 
-def _stored(logs: np.ndarray) -> np.ndarray:
-    return np.clip(np.round(-logs / _STEP), 0, 65535).astype(np.uint16)
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(len(batch)):
+                row = batch.slice(k, 1).to_pylist()[0]
+                grams, text = _chunk_grams(row["letters"], row["starts"])
+                learned = ~np.array(row["held_out"], bool)[text]
+                codes = np.sort(grams << np.uint64(1) | learned.astype(np.uint64))
+                grams = codes >> np.uint64(1)
+                first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+                grams, counts = grams[first], np.add.reduceat(codes & np.uint64(1), first).astype(np.uint32)
+                order, at = _by_shard(grams, shards)
+                grams, counts = grams[order], counts[order]
+                used = np.flatnonzero(np.diff(at))
+                yield pa.record_batch({
+                    "shard": pa.array(used, pa.int32()), "chunk": pa.array([row["chunk"]] * len(used), pa.int64()),
+                    "grams": pa.array([grams[at[x] : at[x + 1]].tobytes() for x in used], pa.binary()),
+                    "counts": pa.array([counts[at[x] : at[x + 1]].tobytes() for x in used], pa.binary()),
+                })
 
+    def answer(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [r for b in batches for r in b.to_pylist()]
+        grams, counts = _summed(np.concatenate([np.frombuffer(r["grams"], np.uint64) for r in rows]), np.concatenate([np.frombuffer(r["counts"], np.uint32) for r in rows]).astype(np.int64))
+        logs = _stored(np.log10(gram_chances(grams, counts, chances.value)))
+        for r in rows:
+            own = logs[np.searchsorted(grams, np.frombuffer(r["grams"], np.uint64))]
+            yield pa.record_batch({"chunk": pa.array([r["chunk"]]), "shard": pa.array([key[0].as_py()], pa.int32()), "logs": pa.array([own.tobytes()], pa.binary())})
 
-@dataclass
-class LetterTrie:
-    """For each length of n-gram: keys, and logarithms of the last byte's
-    probability and of the weight with which longer n-grams fall back."""
-
-    keys: list[AscendingKeys | None]
-    probabilities: list[np.ndarray]
-    weights: list[np.ndarray]
-
-    def score(self, text: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """The base-10 log-probability of each text."""
-        node = np.where(text > 0, text, -1).astype(np.int64)
-        log = self.probabilities[0][text].astype(np.int32)
-        for keys, probability, weight in zip(self.keys[1:], self.probabilities[1:], self.weights[:-1], strict=True):
-            context = np.flatnonzero(node[:-1] >= 0)
-            parent = node[context]
-            child = keys.find(parent << 8 | text[context + 1])
-            known = child >= 0
-            log[context + 1] = np.where(known, probability[child] if len(probability) else 0, log[context + 1] + weight[parent])
-            node = np.full(len(text), -1, dtype=np.int64)
-            node[context[known] + 1] = child[known]
-        log[(at[:-1, None] + np.arange(ORDER - 1)).ravel()] = 0
-        return -np.add.reduceat(log, at[:-1], dtype=np.int64) * _STEP
-
-
-def build_trie(levels: dict[int, tuple[np.ndarray, np.ndarray]]) -> LetterTrie:
-    """Witten-Bell smoothing: a context falls back as often as it has shown a
-    new byte; what n-grams that were left out would get goes to the fall-back."""
-    levels = dict(levels)
-    for length in (2, 1):
-        grams, counts = levels[length + 1]
-        levels[length] = _summed(grams & np.uint64((1 << 8 * length) - 1), counts)
-    seen = np.zeros(256)
-    seen[levels[1][0].astype(int)] = levels[1][1]
-    single = (seen + 1) / (seen.sum() + 256)
-    keys, probabilities, weights = [None], [_stored(np.log10(single))], []
-    grams, chance = np.arange(256, dtype=np.uint64), single
-    for length in range(2, ORDER + 1):
-        own, counts = levels[length]
-        parent = np.searchsorted(grams, own >> np.uint64(8))
-        there = parent < len(grams)
-        there[there] = grams[parent[there]] == own[there] >> np.uint64(8)
-        own, counts, parent = own[there], counts[there], parent[there]
-        shorter = chance[np.searchsorted(grams, own & np.uint64((1 << 8 * length - 8) - 1))]
-        kinds = np.bincount(parent, minlength=len(grams))
-        smoothed = (counts + kinds[parent] * shorter) / (seen + kinds)[parent]
-        rest = 1 - np.bincount(parent, smoothed, minlength=len(grams)), 1 - np.bincount(parent, shorter, minlength=len(grams))
-        weights.append(_stored(np.log10(np.where(kinds > 0, np.clip(rest[0], 1e-9, 1) / np.clip(rest[1], 1e-9, 1), 1))))
-        keys.append(AscendingKeys(parent << 8 | (own & np.uint64(255)).astype(np.int64), len(grams) << 8))
-        probabilities.append(_stored(np.log10(smoothed)))
-        grams, chance, seen = own, smoothed, counts
-    return LetterTrie(keys, probabilities, [*weights, np.zeros(len(grams), np.uint16)])
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(len(batch)):
+                one = batch.slice(k, 1)
+                row = one.select(["letters", "starts", "n_words", "answers"]).to_pylist()[0]
+                grams, text = _chunk_grams(row["letters"], row["starts"])
+                order = np.argsort(grams)
+                grams = grams[order]
+                new = np.append(True, grams[1:] != grams[:-1])
+                logs = np.zeros(int(new.sum()), dtype=np.uint16)
+                logs[_by_shard(grams[new], shards)[0]] = np.frombuffer(b"".join(x["logs"] for x in sorted(row["answers"], key=lambda x: x["shard"])), np.uint16)
+                sums = np.bincount(text[order], logs[np.cumsum(new) - 1])
+                yield pa.record_batch({
+                    **{name: one.column(name).flatten() for name in ("doc_id", "hash", "held_out")},
+                    "n_words": pa.array(np.frombuffer(row["n_words"], np.int64)), "score": pa.array(-sums * _STEP),
+                })
+
+    asked = chunks.select("chunk", "letters", "starts", "held_out").mapInArrow(ask, "shard int, chunk long, grams binary, counts binary")
+    answers = asked.groupBy("shard").applyInArrow(answer, "chunk long, shard int, logs binary").groupBy("chunk").agg(F.collect_list(F.struct("shard", "logs")).alias("answers"))
+    return chunks.join(answers, "chunk").mapInArrow(score, "doc_id long, hash long, held_out boolean, n_words long, score double")
 
 
 def _word_knowledge(documents: DataFrame) -> DataFrame:
@@ -296,20 +267,7 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     """
     staging = Staging(documents.sparkSession, "text-scores")
     texts = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("hash"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    levels = _count_grams(texts.where(~F.col("held_out")))
-    model = documents.sparkSession.sparkContext.broadcast(build_trie(levels))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, data, offsets in utf8_pieces(batch.column(1)):
-                words = np.diff(np.searchsorted(word_spans(data, offsets)[0], offsets))
-                rows = batch.slice(first, len(words))
-                yield pa.record_batch({
-                    "doc_id": rows.column(0), "hash": rows.column(2), "held_out": rows.column(3),
-                    "n_words": pa.array(words), "score": pa.array(model.value.score(*letters(data, offsets))),
-                })
-
-    scored = texts.mapInArrow(score, "doc_id long, hash long, held_out boolean, n_words long, score double")
+    scored = _letter_scores(staging.table(_chunks(texts), "chunks"))
     known = staging.table(_word_knowledge(texts), "words")
     train_words, different = known.where("hash is null").agg(F.sum("words"), F.sum("known")).first()
     ends = texts.where(~F.col("held_out")).count()

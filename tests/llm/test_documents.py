@@ -185,13 +185,39 @@ def test_text_scores(documents, texts):
 
 
 def test_letter_model_is_a_distribution(spark):
-    df = spark.createDataFrame([("the cat sat on the mat " * 5,), ("a cat and a hat",)], "text string")
-    trie = language_model.build_trie(language_model._count_grams(df))
-    data = b"".join(b"the ca" + bytes([c]) for c in range(33, 127) if not 65 <= c < 91)
-    offsets = np.arange(0, len(data) + 1, 7)
-    text, at = language_model.letters(np.frombuffer(data, np.uint8), offsets)
-    with_end = trie.score(text, at)
-    assert (10**with_end).sum() <= 1
+    learned = [("the cat sat on the mat " * 5, False), ("a cat and a hat", False)]
+    asked = [("the ca" + chr(c), True) for c in range(33, 127) if not 65 <= c < 91]
+    df = spark.createDataFrame([(k, *r) for k, r in enumerate(learned + asked)], "doc_id long, text string, held boolean")
+    assert sum(10**r.score for r in language_model.score_texts(df, df["held"]).collect() if r.held_out) <= 1
+
+
+def test_rare_letters_count_in_a_large_table(spark):
+    """One text among five million letters of others is learned like any other."""
+    often, rare, times = "the cat sat on the mat " * 100, "quiz vex", 2200
+    seen, order = Counter(), language_model.ORDER
+    marked = lambda text: "\0" * (order - 2) + "\n" + " ".join(text.split()) + "\n"
+    for text, n in ((often, times), (rare, 1)):
+        m = marked(text)
+        for k in range(order - 1, len(m)):
+            for length in range(order):
+                if "\0" not in m[k - length : k]:
+                    seen[m[k - length : k + 1]] += n
+    after = {}
+    for gram, n in seen.items():
+        after.setdefault(gram[:-1], []).append(n)
+
+    def chance(context, c):
+        if not context:
+            return (seen[c] + 1) / (sum(after[""]) + 256)
+        known = after.get(context, [])
+        shorter = chance(context[1:], c)
+        return (seen[context + c] + len(known) * shorter) / (sum(known) + len(known)) if known else shorter
+
+    m = marked("quiz vex mat")
+    want = sum(np.log10(chance(m[k - order + 1 : k].strip("\0"), m[k])) for k in range(order - 1, len(m)))
+    df = spark.range(times).selectExpr("id AS doc_id", f"'{often}' AS text").union(spark.createDataFrame([(-1, rare), (-2, "quiz vex mat")], "doc_id long, text string"))
+    found = language_model.score_texts(df, df["doc_id"] == -2).where("held_out").first()
+    assert found.score == pytest.approx(want, abs=0.01)
 
 
 def test_preferences(spark):
