@@ -70,8 +70,13 @@ def utf8_pieces(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
 def word_spans(data: np.ndarray, offsets: np.ndarray, bare: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Where each word of consecutive texts starts and ends. With ``bare``,
     ASCII punctuation separates words as white space does."""
+    return runs_within(data, offsets, _IN_BARE_WORD if bare else _IN_WORD)
+
+
+def runs_within(data: np.ndarray, offsets: np.ndarray, belongs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of bytes for which ``belongs`` is 1 starts and ends."""
     inside = np.zeros(len(data) + 2, dtype=np.int8)
-    inside[1:-1] = (_IN_BARE_WORD if bare else _IN_WORD)[data]
+    inside[1:-1] = belongs[data]
     change = np.diff(inside)
     starts, ends = np.flatnonzero(change == 1), np.flatnonzero(change == -1)
     cuts = np.unique(offsets[1:-1])  # the end of a text ends its last word
@@ -81,13 +86,18 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, bare: bool = False) -> tup
     return starts, ends
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, bare: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """(hash of each word, offset of each text's first word)."""
-    starts, ends = word_spans(data, offsets, bare)
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each word that stands between ``starts`` and ``ends``."""
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_CODES[data] * _powers(_BASE, len(data)), out=sums[1:])
     value = (sums[ends] - sums[starts]) * _powers(_UNBASE, len(data) + 1)[starts]
-    return mix(value + (ends - starts).astype(np.uint64) * _LENGTH), np.searchsorted(starts, offsets)
+    return mix(value + (ends - starts).astype(np.uint64) * _LENGTH)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, bare: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """(hash of each word, offset of each text's first word)."""
+    starts, ends = word_spans(data, offsets, bare)
+    return span_hashes(data, starts, ends), np.searchsorted(starts, offsets)
 
 
 def shingle_hashes(words: np.ndarray, offsets: np.ndarray, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
