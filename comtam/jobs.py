@@ -41,13 +41,13 @@ def _gold_dimension(entity: str) -> Callable[[Lakehouse, dt.date], None]:
 def fact_order_line(lake: Lakehouse, day: dt.date) -> None:
     """Rebuild the fact for the event days of what landed on ``day``."""
     landed = LandedSources.in_bronze(lake, day)
-    rebuild_fact_days(lake, touched_event_days(landed.order_log, landed.item_log, day))
+    rebuild_fact_days(lake, touched_event_days(landed.event_dates, [day]))
 
 
 DAY_JOBS: dict[str, Callable[[Lakehouse, dt.date], object]] = {
     **{f"silver_{entity}": _silver_dimension(entity) for entity in silver.DIMENSIONS},
-    "silver_orders": lambda lake, day: silver.run_orders_day(lake, read_bronze(lake, "orders"), day),
-    "silver_order_items": lambda lake, day: silver.run_items_day(lake, read_bronze(lake, "order_items"), day),
+    "silver_orders": lambda lake, day: silver.run_orders_days(lake, read_bronze(lake, "orders"), [day]),
+    "silver_order_items": lambda lake, day: silver.run_items_days(lake, read_bronze(lake, "order_items"), [day]),
     **{f"dim_{entity}": _gold_dimension(entity) for entity in silver.DIMENSIONS},
     "fact_order_line": fact_order_line,
     "refresh": refresh_from_bronze,

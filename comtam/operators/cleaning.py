@@ -47,6 +47,10 @@ def ingest_day_filter(df: DataFrame, day) -> DataFrame:
     return df.where(F.col("ingest_date") == F.lit(_as_date(day)))
 
 
+def ingest_days_filter(df: DataFrame, days: Iterable) -> DataFrame:
+    """Rows landed on any of ``days``; prunes the ``ingest_date`` partition."""
+    return df.where(F.col("ingest_date").isin([_as_date(day) for day in days]))
+
 
 def terminal_status_filter(df: DataFrame, col: str = "status", values: Sequence[str] = ("COMPLETED", "CANCELED")) -> DataFrame:
     """Keep rows whose status is exactly one of ``values`` (case-sensitive)."""

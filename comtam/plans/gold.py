@@ -113,9 +113,8 @@ def build_fact(
     """Order lines with the dimension versions valid when they happened.
 
     Customer, branch and payment versions are those valid at the order's
-    ``created_at``; the product version is the one valid at the line's. A line
-    The four dimensions come from :func:`fact_versions`. A line
-    must fall on its order's calendar day, so each event day is built from that
+    ``created_at``; the product version is the one valid at the line's. The
+    four dimensions come from :func:`fact_versions`. A line must fall on its order's calendar day, so each event day is built from that
     day's orders and lines alone. Prices come from the line, not the
     dimension. ``event_days`` limits the build to some days (partition-pruned
     when the inputs are day-partitioned tables).
@@ -170,4 +169,4 @@ def upsert_fact(lake: Lakehouse, fact_rows: DataFrame, days: Iterable | None = N
 
 def publish_dimension(lake: Lakehouse, entity: str, history: DataFrame) -> None:
     """Replace a gold dimension whole from its silver history."""
-    lake.overwrite(DIM_BUILDERS[entity](history), DIM_TABLES[entity])
+    lake.overwrite(DIM_BUILDERS[entity](history), DIM_TABLES[entity], staged=False)

@@ -14,6 +14,7 @@ Each job exists in two forms with the same result:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Callable
 
@@ -30,6 +31,7 @@ from comtam.operators.cleaning import (
     drop_null_keys,
     fill_defaults,
     ingest_day_filter,
+    ingest_days_filter,
     keep_best,
     latest_first,
     message_rank,
@@ -38,6 +40,7 @@ from comtam.operators.cleaning import (
 from comtam.operators.joins import left_lookup_join
 from comtam.operators.merges import merge_insert_only, scd2_merge, scd2_replay, snapshot_days
 from comtam.sources.landed import read_item_log, read_order_log, read_snapshots
+from comtam.sources.stored_ids import StoredIds
 from comtam.sources.tables import Lakehouse
 
 INGEST = ["ingest_ts", "ingest_date"]
@@ -291,10 +294,18 @@ SILVER_ORDERS_TABLE = "silver.orders_cleaned"
 SILVER_ITEMS_TABLE = "silver.order_items_cleaned"
 
 
-def _insert_day(lake: Lakehouse, best: DataFrame, table: str, schema: T.StructType, key: str) -> None:
-    """Append the rows whose id isn't stored on any day: a message sent again can
-    carry another event time. Of the stored table only the ids are read."""
-    lake.write_by_day(merge_insert_only(lake.read_by_day(table, schema), best, [key]), table, "created_at")
+def insert_new(lake: Lakehouse, best: DataFrame, table: str, schema: T.StructType, key: str) -> None:
+    """Append the rows of ``best`` whose id isn't stored on any event day: a
+    message sent again can carry another event time. Of the stored table only
+    the ids of days that may hold one are read."""
+    best = best.persist()
+    ids, new = StoredIds(lake, table, key), best
+    if lake.exists(table):
+        days = ids.days_with(best, lake.read_by_day(table, schema))
+        new = merge_insert_only(lake.read_by_day(table, schema, days), best, [key]) if days else best
+    ids.add(best)
+    lake.write_by_day(new, table, "created_at")
+    best.unpersist()
 
 
 def order_rows(bronze_orders: DataFrame) -> DataFrame:
@@ -308,21 +319,36 @@ def item_rows(bronze_items: DataFrame) -> DataFrame:
     return _item_rows(item_candidates(bronze_items))
 
 
-def run_orders_day(lake: Lakehouse, bronze_orders: DataFrame, day, rows: DataFrame | None = None) -> None:
-    """Append one ingest day's new orders to the day-partitioned silver table.
-    Only the key column of the stored table is read;
-    rerunning a day adds nothing. ``rows`` is :func:`order_rows` of the log
-    when the caller runs many days."""
+def run_orders_days(lake: Lakehouse, bronze_orders: DataFrame, days: Iterable, rows: DataFrame | None = None) -> None:
+    """Append the new orders of some ingest days to the day-partitioned silver
+    table, as one run for each day in order would: the first day's message
+    counts. Running a day again adds nothing. ``rows`` is :func:`order_rows` of
+    the log when the caller runs many days."""
     rows = rows if rows is not None else order_rows(bronze_orders)
-    best = _pick(ingest_day_filter(rows, day), "order_id", schemas.SILVER_ORDERS, False)
-    _insert_day(lake, best, SILVER_ORDERS_TABLE, schemas.SILVER_ORDERS, "order_id")
+    best = _pick(ingest_days_filter(rows, days), "order_id", schemas.SILVER_ORDERS, True)
+    insert_new(lake, best, SILVER_ORDERS_TABLE, schemas.SILVER_ORDERS, "order_id")
 
 
-def run_items_day(lake: Lakehouse, bronze_items: DataFrame, day, rows: DataFrame | None = None) -> None:
-    """Append one ingest day's new order lines to the day-partitioned silver table."""
+def run_items_days(lake: Lakehouse, bronze_items: DataFrame, days: Iterable, rows: DataFrame | None = None) -> None:
+    """Append the new order lines of some ingest days to the day-partitioned
+    silver table."""
     rows = rows if rows is not None else item_rows(bronze_items)
-    best = _pick(ingest_day_filter(rows, day), "order_items_id", schemas.SILVER_ORDER_ITEMS, False)
-    _insert_day(lake, best, SILVER_ITEMS_TABLE, schemas.SILVER_ORDER_ITEMS, "order_items_id")
+    best = _pick(ingest_days_filter(rows, days), "order_items_id", schemas.SILVER_ORDER_ITEMS, True)
+    insert_new(lake, best, SILVER_ITEMS_TABLE, schemas.SILVER_ORDER_ITEMS, "order_items_id")
+
+
+CATCH_UP_DAYS = 7
+
+
+def runs_of_days(days: Iterable[dt.date], starts: Iterable[dt.date] = ()) -> list[list[dt.date]]:
+    """Days in order, cut into runs of at most a week that one job catches up
+    on. Each of ``starts`` begins a run."""
+    starts, out = set(starts), []
+    for day in sorted(days):
+        if not out or day in starts or len(out[-1]) == CATCH_UP_DAYS:
+            out.append([])
+        out[-1].append(day)
+    return out
 
 
 def ingest_day_list(df: DataFrame) -> list[dt.date]:

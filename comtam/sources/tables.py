@@ -67,11 +67,15 @@ class Lakehouse:
         writer.parquet(staging)
         return staging
 
-    def overwrite(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
+    def overwrite(self, df: DataFrame, name: str, partition_by: Sequence[str] = (), staged: bool = True) -> None:
         """Replace a whole table. The new contents are written to a staging
         folder first, so ``df`` may read the table it replaces; Spark's
         overwrite then replaces the table from the staged copy, and the
-        staging folder (made by this call) is removed."""
+        staging folder (made by this call) is removed. With ``staged=False``
+        they are written once, for a ``df`` that doesn't read the table."""
+        if not staged:
+            df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(self.path(name))
+            return
         staging = self._stage(df, name, partition_by)
         writer = self.spark.read.schema(df.schema).parquet(staging).write.mode("overwrite")
         if partition_by:

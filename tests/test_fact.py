@@ -47,7 +47,8 @@ def test_an_order_sent_again_with_another_time_is_stored_once(spark):
     lake = Lakehouse(spark, new_run_dir(spark, "resent"))
     order = lambda at, landed: (7, 1, 1, 1, None, at, None, None, "COMPLETED", landed, landed.date())
     for at, landed in ((day(1), day(2)), (day(9), day(10))):
-        silver._insert_day(lake, spark.createDataFrame([order(at, landed)], schemas.SILVER_ORDERS), silver.SILVER_ORDERS_TABLE, schemas.SILVER_ORDERS, "order_id")
+        rows = spark.createDataFrame([order(at, landed)], schemas.SILVER_ORDERS)
+        silver.run_orders_days(lake, rows, [landed.date()], rows.selectExpr("*", "0L as __source_ts_ms", "0L as offset", "0 as partition"))
     stored = lake.read_by_day(silver.SILVER_ORDERS_TABLE, schemas.SILVER_ORDERS)
     assert [r.created_at for r in stored.collect()] == [day(1)]
 
