@@ -17,16 +17,28 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from comtam.session import configure, path_exists, remove_own_path
+from comtam.session import configure, fs_path, path_exists, remove_own_path
 
 LAYERS = ("bronze", "silver", "gold")
 
 
+@dataclass(frozen=True)
+class StoredFile:
+    """A data file of a table: the folder of its partition, relative to the
+    table, its name, size in bytes and time of writing."""
+
+    partition: str
+    name: str
+    size: int
+    written: int
+
+
 class Lakehouse:
     """Tables of the bronze, silver and gold layers under ``root``."""
 
@@ -59,6 +71,19 @@ class Lakehouse:
         # A declared schema also reads a table whose last write was empty.
         return self.spark.read.schema(schema).parquet(self.path(name))
 
+    def files(self, name: str) -> list[StoredFile]:
+        """The data files of a table, from a listing of its folder."""
+        fs, root = fs_path(self.spark, self.path(name))
+        if not fs.exists(root):
+            return []
+        top, out, listing = fs.makeQualified(root).toString(), [], fs.listFiles(root, True)
+        while listing.hasNext():
+            file = listing.next()
+            folder, _, base = file.getPath().toString().removeprefix(top).strip("/").rpartition("/")
+            if not base.startswith(("_", ".")):
+                out.append(StoredFile(folder, base, file.getLen(), file.getModificationTime()))
+        return out
+
     def _stage(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> str:
         staging = f"{self.path(name)}.__staging-{uuid.uuid4().hex[:12]}"
         writer = df.write.mode("errorifexists")
