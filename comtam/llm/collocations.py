@@ -114,7 +114,8 @@ def _count_beginnings(texts: DataFrame) -> DataFrame:
 
 def _pack_groups(pairs: DataFrame, room: int) -> tuple[np.ndarray, np.ndarray]:
     """For each range of pair hashes, its group and over how many groups it is
-    divided. A group gets about ``room`` suffixes."""
+    divided. A group gets about ``room`` suffixes; those of a divided range have
+    negative numbers, as they hold only a part of their phrases."""
     slot = F.shiftrightunsigned("hash", 64 - _SLOT_BITS).alias("slot")
     sizes = np.zeros(1 << _SLOT_BITS, dtype=np.int64)
     for row in pairs.groupBy(slot).agg(F.sum("n").alias("n")).collect():
@@ -126,6 +127,8 @@ def _pack_groups(pairs: DataFrame, room: int) -> tuple[np.ndarray, np.ndarray]:
         if filled and filled + sizes[slot] > room:
             last, filled = last + 1, 0
         group[slot], parts[slot] = last, -(-sizes[slot] // room)
+        if parts[slot] > 1:
+            group[slot] = -last - int(parts[slot])
         last, filled = last + int(parts[slot]) - 1, filled + int(sizes[slot])
     return group, parts
 
@@ -164,9 +167,10 @@ def _suffixes(texts: DataFrame, frequent_pairs: DataFrame, room: int) -> DataFra
     return texts.mapInArrow(cut, f"group int, lang string, {', '.join(f'{x} long' for x in _SUFFIX)}, n long")
 
 
-def _read_trees(suffixes: DataFrame) -> DataFrame:
-    """(lang, phrase, n) of every node of two words or more in the trees of all
-    groups; a phrase is an array of the hashes of its words."""
+def _read_trees(suffixes: DataFrame, least: int) -> DataFrame:
+    """(lang, phrase, n) of the nodes of two words or more in the trees of all
+    groups; a phrase is an array of the hashes of its words. Of groups that hold
+    whole phrases, those that occur less than ``least`` times are left out."""
 
     def grow(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         langs: dict[str, int] = {}
@@ -191,11 +195,14 @@ def _read_trees(suffixes: DataFrame) -> DataFrame:
             if not tree.shape[1]:
                 break
             first = _starts_of_runs(*tree[: depth + 1])
+            n = np.add.reduceat(tree[WORDS + 1], first)
+            often = n >= (least if key[0].as_py() >= 0 else 1)
+            first, n = first[often], n[often]
             phrases = np.ascontiguousarray(tree[1 : depth + 1, first].T).ravel()
             yield pa.record_batch({
                 "lang": names.take(pa.array(tree[0, first])),
                 "phrase": pa.ListArray.from_arrays(pa.array(np.arange(len(first) + 1, dtype=np.int32) * depth), pa.array(phrases)),
-                "n": pa.array(np.add.reduceat(tree[WORDS + 1], first)),
+                "n": pa.array(n),
             })
 
     return suffixes.groupBy("group").applyInArrow(grow, "lang string, phrase array<long>, n long")
@@ -230,7 +237,7 @@ def collocations(documents: DataFrame, least: int = 100, top: int = 2000, room:
     counts = staging.table(_count_beginnings(texts).where((F.col("n") >= least) | (F.col("word") == "")), "beginnings")
     totals = counts.where("word = ''").select("lang", F.col("n").alias("total"))
     words = counts.where("word != ''").select("lang", F.array("hash").alias("phrase"), "n", "word")
-    trees = _read_trees(_suffixes(texts, counts.where("word is null"), room))
+    trees = _read_trees(_suffixes(texts, counts.where("word is null"), room), least)
     phrases = staging.table(trees.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "phrases")
 
     part = phrases.unionByName(words.drop("word"))
