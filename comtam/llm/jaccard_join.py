@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comtam.llm.components import connected_components
@@ -38,6 +38,7 @@ from comtam.llm.words import shingle_sets
 PART, WHOLE = 3, 4
 SKETCH_BITS = 20
 LIST_PART = 8192
+SIZE_LEVELS = 8  # of set sizes, for each doubling; a list is searched by level
 _SETS = "doc_id long, n_shingles long, print binary, rare binary"
 
 
@@ -203,8 +204,8 @@ def _search(queries: DataFrame) -> DataFrame:
     """(a, b): the partners that each query finds in its lists.
 
     The rows of a query stand together: its size, its group, how many lists it
-    leaves out, and one row for each other list with the ids, sizes and groups
-    in it. Every list that a pair shares is searched by at least one of the two,
+    leaves out, and for each other list one row or more with the ids, sizes and
+    groups in it. Every list that a pair shares is searched by at least one of the two,
     so one of them meets the other in half of these lists or more.
     """
 
@@ -250,6 +251,26 @@ def _search(queries: DataFrame) -> DataFrame:
     return queries.repartition("query", "part").sortWithinPartitions("query", "size", "part").mapInArrow(search, "a long, b long")
 
 
+def _may_meet() -> Column:
+    """Whether a query of ``size``, which has ``searched`` lists to search, can find
+    a partner of a size from ``low`` to ``high``. Asked before lists are copied.
+
+    The overlap that is needed rises with the partner's size up to the query's
+    own and falls from there, so it is lowest at one of the ends.
+    """
+    size = F.col("size")
+    rounded = lambda x: F.ceil(x).cast("long")
+    rare = lambda n: n - rounded(n * PART / WHOLE) + 1
+
+    def needed(other: Column) -> Column:
+        shared = rounded((size + other) * PART / (PART + WHOLE))
+        least = F.least(shared - size + rare(size), shared - other + rare(other))
+        return F.greatest(rounded(least / 2), least - F.col("skipped")) - 2  # for what rounding adds in between
+
+    smallest, largest = F.greatest("low", rounded(size * PART / WHOLE)), F.least("high", F.floor(size * WHOLE / PART))
+    return (smallest <= largest) & (F.least(needed(smallest), needed(largest)) <= F.col("searched"))
+
+
 _KEPT_BYTES = 5
 
 
@@ -342,12 +363,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     longest = open_lists.agg(F.max("entries")).first()[0] or 0
     part = F.pmod(F.xxhash64("id"), F.lit(-(-longest // LIST_PART) or 1)).alias("part")
     entries = lists.join(open_lists, "shingle")
-    packed = entries.groupBy("shingle", part).agg(F.collect_list(F.struct("id", "n", "own")).alias("l"))
-    skipped = entries.where("own = largest").groupBy(F.col("id").alias("query")).agg(F.count("*").alias("skipped"))
+    level = F.floor(F.log2("n") * SIZE_LEVELS)
+    packed = entries.groupBy("shingle", part, level).agg(F.collect_list(F.struct("id", "n", "own")).alias("l"), F.min("n").alias("low"), F.max("n").alias("high"))
+    in_largest = F.col("own") == F.col("largest")
+    lists_of = entries.groupBy(F.col("id").alias("query")).agg(F.count_if(in_largest).alias("skipped"), F.count_if(~in_largest).alias("searched"))
     queries = (
-        entries.where("own != largest").select("shingle", F.col("id").alias("query"), F.col("n").alias("size"), "own")
-        .join(skipped, "query", "left").join(packed, "shingle")
-        .select("query", "size", "own", F.coalesce("skipped", F.lit(0)).alias("skipped"), "part", F.col("l.id").alias("ids"), F.col("l.n").alias("sizes"), F.col("l.own").alias("groups"))
+        entries.where(~in_largest).select("shingle", F.col("id").alias("query"), F.col("n").alias("size"), "own")
+        .join(lists_of, "query").join(packed, "shingle").where(_may_meet())
+        .select("query", "size", "own", "skipped", "part", F.col("l.id").alias("ids"), F.col("l.n").alias("sizes"), F.col("l.own").alias("groups"))
     )
     found = _search(queries).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     links = near.unionByName(_links(staging.table(found, "found"), elements))

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 20
 SHINGLE_WORDS = 5
 
 _BASE = 0x9E3779B97F4A7C15
