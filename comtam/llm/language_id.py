@@ -8,6 +8,7 @@ relatives are so told apart by machines that saw nothing else.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -88,13 +89,15 @@ class Choice:
 
 
 def _fit_choice(examples: DataFrame, column: str, classes: list[str]) -> Choice:
-    weights, offsets = [], []
-    for a, b in combinations(classes, 2):
-        pair = examples.where(F.col(column).isin(a, b)).withColumn("label", (F.col(column) == b).cast("double"))
-        model = LinearSVC(maxIter=30, regParam=1e-3).fit(pair)
-        weights.append(model.coefficients.toArray())
-        offsets.append(model.intercept)
-    return Choice(classes, np.array(weights).T if weights else np.zeros((SLOTS, 0)), np.array(offsets))
+    def fit(pair: tuple[str, str]) -> tuple[np.ndarray, float]:
+        rows = examples.where(F.col(column).isin(*pair)).withColumn("label", (F.col(column) == pair[1]).cast("double"))
+        model = LinearSVC(maxIter=30, regParam=1e-3).fit(rows)
+        return model.coefficients.toArray(), model.intercept
+
+    with ThreadPoolExecutor(4) as side_by_side:  # each fit is many small jobs
+        fitted = list(side_by_side.map(fit, combinations(classes, 2)))
+    weights = np.array([w for w, _ in fitted]).T if fitted else np.zeros((SLOTS, 0))
+    return Choice(classes, weights, np.array([offset for _, offset in fitted]))
 
 
 @dataclass
@@ -116,16 +119,18 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame, rows_per_language: int = 600) -> LanguageModel | None:
     """Learn from ``text`` and ``lang``; rows where either is null are left out.
 
-    About ``rows_per_language`` texts of each language are used, chosen by a
-    hash of the text, so the machines' cost doesn't grow with the table. None
-    if nothing is labelled.
+    About ``rows_per_language`` different texts of each language are used, chosen
+    by a hash of the text, so the machines' cost doesn't grow with the table; a
+    text that is repeated counts once. None if nothing is labelled.
     """
-    labelled = labelled.where("lang is not null and text is not null").select("text", "lang")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    labelled = labelled.where("lang is not null and text is not null").select("text", "lang", F.xxhash64("text").alias("hash"))
+    counts = {r["lang"]: r["texts"] for r in labelled.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts")).collect()}
     if not counts:
         return None
-    share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, rows_per_language / n))))
-    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    # A language with few different texts keeps them all.
+    share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, 1.1 * rows_per_language / n))))
+    drawn = labelled.where(F.pmod("hash", F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    drawn = drawn.groupBy("lang", "hash").agg(F.first("text").alias("text")).select("text", "lang")
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -128,6 +128,18 @@ def test_languages(spark, documents):
     assert {r.lang_pred for r in language_id.identify(documents).collect()} == {"und"}
 
 
+def test_languages_of_repeated_texts(spark):
+    """Most labelled texts are copies of one text for each language."""
+    said = {"en": "the cat and the dog walked with the children", "de": "der hund und die katze gehen mit den kindern"}
+    copies = spark.range(5000).selectExpr("cast(id as int) as n")
+    learned = None
+    for lang, text in said.items():
+        rows = copies.selectExpr(f"'{text}' as text", f"'{lang}' as lang")
+        learned = rows if learned is None else learned.unionByName(rows)
+    asked = spark.createDataFrame([(text, lang) for lang, text in said.items()], "text string, lang string")
+    assert all(r.lang == r.lang_pred for r in language_id.predict_languages(asked, language_id.fit_languages(learned)).collect())
+
+
 def test_benchmark_items_in_long_documents(spark):
     rnd = random.Random(3)
     made = lambda n: [f"w{rnd.randint(0, 10**6)}" for _ in range(n)]
