@@ -26,7 +26,7 @@ class Staging:
     def table(self, df: DataFrame, name: str) -> DataFrame:
         self._count += 1
         path = f"{self.root}/{self._count:02d}-{name}"
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         self._paths[name] = path
         return self.spark.read.schema(df.schema).parquet(path)
 

@@ -14,6 +14,7 @@ each of its pairs, which keeps the exchange far smaller than the overlaps.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,10 +22,12 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comtam.llm.byte_bpe import TextEncoder, join_slices
+from comtam.llm.byte_bpe import PATTERN, join_slices
+from comtam.llm.chunks import KEYS_SCHEMA, answer_chunks, answers_by_entry, chunk_keys, pack_keys
 from comtam.llm.staging import Staging
 from comtam.llm.words import utf8_pieces
 
@@ -52,33 +55,31 @@ class _Table:
         self.digit_starts = np.append(0, np.cumsum([len(d) for d in digits]))
 
 
-class _Pieces:
-    """Encodes what the byte-level split pattern finds, each piece alone."""
-
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-
-    def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        made = [x.ids for x in self.tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)]
-        return np.array([k for ids in made for k in ids], np.int64), np.append(0, np.cumsum([len(ids) for ids in made]))
+def _byte_level_encoding(definition: str) -> tuple[tiktoken.Encoding, list[bytes]]:
+    """The encoder of a byte-level tokenizer's JSON without special tokens, and
+    the bytes of each id. Merges must have the order of their results' ids."""
+    model, byte_of = json.loads(definition)["model"], _visible_bytes()
+    spell = lambda token: bytes(byte_of[c] for c in token)
+    made = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    if any(later <= sooner for sooner, later in zip(made, made[1:])):
+        raise ValueError("merges aren't in the order of ids")
+    merged = set(made)
+    ranks = {spell(t): k for t, k in model["vocab"].items() if k in merged or len(t) == 1}
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, k in ranks.items():
+        tokens[k] = token
+    return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), tokens
 
 
 class TokenizerPair:
     """A byte-level tokenizer and a piece tokenizer, side by side."""
 
     def __init__(self, byte_level: str, pieces: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
         from sentencepiece import SentencePieceProcessor
 
-        own = _Pieces(byte_level)
-        self.a = TextEncoder(own)
+        self.a, tokens = _byte_level_encoding(byte_level)
         self.b = SentencePieceProcessor(model_proto=pieces)
-        byte_of = _visible_bytes()
-        spelled = [own.tokenizer.id_to_token(k) or "" for k in range(own.tokenizer.get_vocab_size())]
-        self.a_table = _Table([bytes(byte_of[c] for c in t) if all(c in byte_of for c in t) else t.encode() for t in spelled])
+        self.a_table = _Table(tokens)
         self.b_table = _Table([
             bytes([int(piece[3:5], 16)]) if self.b.is_byte(k) else piece.replace("▁", " ").encode()
             for k in range(self.b.get_piece_size()) for piece in [self.b.id_to_piece(k)]
@@ -87,7 +88,7 @@ class TokenizerPair:
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """The ids on both sides. Both are empty for an empty text, and where one
         of them doesn't spell a space and the text, byte for byte."""
-        a = self.a.encode([f" {t}" for t in texts])
+        a = [self.a.encode_to_numpy(f" {t}", disallowed_special=()).astype(np.int64) for t in texts]
         b = [np.array(x, np.int64) for x in self.b.encode(texts, num_threads=1)]
         raw = [b" " + t.encode() for t in texts]
         right = np.array([len(r) > 1 for r in raw]) & _spells(self.a_table, a, raw) & _spells(self.b_table, b, raw)
@@ -154,13 +155,11 @@ def _written_groups(pair: TokenizerPair, a: pd.DataFrame, b: pd.DataFrame, ends:
 
 
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
-_PACKED = ["pairs", "holders", "docs", "times"]
 
 
-def _align(pair: TokenizerPair, texts: list[str]) -> dict[str, object]:
-    """The columns of a chunk but ``doc_id``. ``pairs`` are the different pairs of
-    overlapping ids, ascending; each stands for ``holders`` entries of ``docs``
-    and ``times``: which documents hold it, and how often."""
+def _align(pair: TokenizerPair, texts: list[str]) -> tuple[dict[str, pa.Array], dict[str, pa.Array]]:
+    """What is known of each text alone, and as keys of the chunk the pairs of ids
+    that overlap."""
     ids_a, ids_b = pair.encode(texts)
     a, b = _placed(pair.a_table, ids_a), _placed(pair.b_table, ids_b)
     ends = group_ends(a, b)
@@ -174,15 +173,8 @@ def _align(pair: TokenizerPair, texts: list[str]) -> dict[str, object]:
     of_a, of_b = overlaps(a, b)
     doc = a["doc"].to_numpy()[of_a]
     keys = a["id"].to_numpy()[of_a] << _B_BITS | b["id"].to_numpy()[of_b]
-    bits = max(1, (len(texts) - 1).bit_length())
-    every, times = np.unique(keys << bits | doc, return_counts=True)
-    own = every >> bits
-    first = np.flatnonzero(np.append(True, own[1:] != own[:-1])) if len(own) else np.zeros(0, np.int64)
-    return {
-        "n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": np.bincount(doc, minlength=len(texts)), "groups_sha256": digests,
-        "pairs": own[first], "holders": np.diff(np.append(first, len(own))).astype(np.uint32),
-        "docs": (every & (1 << bits) - 1).astype(np.uint32), "times": times.astype(np.uint32),
-    }
+    counts = {"n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": np.bincount(doc, minlength=len(texts))}
+    return {c: pa.array(x, pa.int64()) for c, x in counts.items()} | {"groups_sha256": pa.array(digests, pa.string())}, pack_keys(keys, doc)
 
 
 def align_tokenizers(documents: DataFrame, byte_level: str, pieces: bytes) -> DataFrame:
@@ -210,44 +202,31 @@ def align_tokenizers(documents: DataFrame, byte_level: str, pieces: bytes) -> Da
         for batch in batches:
             for first, _, offsets in utf8_pieces(batch.column(1)):
                 rows = batch.slice(first, len(offsets) - 1)
-                made = _align(pair, [t or "" for t in rows.column(1).to_pylist()])
-                yield pa.record_batch({
-                    "doc_id": whole(rows.column(0)), **{c: whole(pa.array(made[c], pa.int64())) for c in _COUNTS},
-                    "groups_sha256": whole(pa.array(made["groups_sha256"], pa.string())), **{c: pa.array([made[c].tobytes()], pa.binary()) for c in _PACKED},
-                })
+                own, keys = _align(pair, [t or "" for t in rows.column(1).to_pylist()])
+                yield pa.record_batch({"doc_id": whole(rows.column(0)), **{c: whole(x) for c, x in own.items()}, **keys})
 
-    fields = ", ".join(["doc_id array<long>", *(f"{c} array<long>" for c in _COUNTS), "groups_sha256 array<string>", *(f"{c} binary" for c in _PACKED)])
+    fields = ", ".join(["doc_id array<long>", *(f"{c} array<long>" for c in _COUNTS), "groups_sha256 array<string>", KEYS_SCHEMA])
     chunks = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, fields)
     chunks = staging.table(chunks.withColumn("chunk", F.monotonically_increasing_id()), "chunks")
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk, pairs, holders in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                pairs = np.frombuffer(pairs, np.int64)
-                yield pa.record_batch({"chunk": pa.array(np.full(len(pairs), chunk)), "pair": pa.array(pairs), "n": pa.array(np.frombuffer(holders, np.uint32).astype(np.int64))})
-
-    asked = chunks.select("chunk", "pairs", "holders").mapInArrow(ask, "chunk long, pair long, n long")
-    counts = staging.table(asked.groupBy("pair").agg(F.sum("n").alias("n")), "counts")
-    of_a = F.shiftright("pair", _B_BITS).alias("a")
+    asked = chunk_keys(chunks)
+    counts = staging.table(asked.groupBy("key").agg(F.sum("n").alias("n")), "counts")
+    of_a = F.shiftright("key", _B_BITS).alias("a")
     highest = counts.groupBy(of_a).agg(F.max("n").alias("highest"))
-    counts = counts.withColumn("a", of_a).join(highest, "a").select("pair", "n", (F.col("n") == F.col("highest")).alias("best"))
-    answers = asked.select("chunk", "pair").join(counts, "pair").groupBy("chunk").agg(F.collect_list(F.struct("pair", "n", "best")).alias("answers"))
+    counts = counts.withColumn("a", of_a).join(highest, "a").select("key", "n", (F.col("n") == F.col("highest")).alias("best"))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(len(batch)):
                 one = batch.slice(k, 1)
                 own = {c: one.column(c).flatten() for c in ("doc_id", *_COUNTS, "groups_sha256")}
-                holders, docs, times = (np.frombuffer(one.column(c)[0].as_py(), np.uint32).astype(np.int64) for c in ("holders", "docs", "times"))
-                answer = one.column("answers").flatten()
-                order = np.argsort(answer.field("pair").to_numpy()) if len(answer) else np.zeros(0, np.int64)
-                n, best = (np.repeat(answer.field(c).to_numpy(zero_copy_only=False)[order], holders) if len(order) else order for c in ("n", "best"))
+                docs, times, n, best = answers_by_entry(one, "n", "best")
                 sums = {name: np.zeros(len(own["doc_id"]), np.int64) for name in ("n_best", "count_sum")}
                 np.add.at(sums["n_best"], docs, times * best)
                 np.add.at(sums["count_sum"], docs, times * n)
                 yield pa.record_batch({"doc_id": own["doc_id"], **{c: own[c] for c in _COUNTS}, **{c: pa.array(x) for c, x in sums.items()}, "groups_sha256": own["groups_sha256"]})
 
-    found = chunks.drop("pairs").join(answers, "chunk", "left")
+    found = chunks.drop("keys", "amounts").join(answer_chunks(asked, counts), "chunk", "left")
     return found.mapInArrow(add_up, "doc_id long, " + ", ".join(f"{c} long" for c in [*_COUNTS, "n_best", "count_sum"]) + ", groups_sha256 string")
 
 
