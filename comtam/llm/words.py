@@ -49,8 +49,9 @@ def _powers(base: int, n: int) -> np.ndarray:
     return _tables[base][:n]
 
 
-def utf8_pieces(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, bytes, offsets) of runs of whole texts; null counts as empty."""
+def utf8_pieces(column: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, bytes, offsets) of runs of whole texts, of ``size`` bytes or one
+    text; null counts as empty."""
     if column.null_count:
         column = column.fill_null("" if pa.types.is_string(column.type) else b"")
     column = column.cast(pa.large_binary())
@@ -61,7 +62,7 @@ def utf8_pieces(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
     data = np.frombuffer(raw, dtype=np.uint8) if raw is not None and raw.size else np.zeros(0, np.uint8)
     first = 0
     while first < len(column):
-        last = int(np.searchsorted(offsets, offsets[first] + PIECE_BYTES, side="right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1
         last = min(max(last, first + 1), len(column))
         yield first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
