@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comtam.operators.aggregates import nearest_rank_percentiles
@@ -133,6 +133,32 @@ def late_order_backfill(star: Star) -> DataFrame:
     )
 
 
+def open_order_peaks(orders: DataFrame) -> DataFrame:
+    """branch_id, day, peak_open and peak_at: the most orders a branch had open at
+    one instant of each day, and the first such instant.
+
+    An order is open from its creation to its completion or cancellation, the end
+    excluded; one without these times, or without a branch, isn't counted. It is
+    cut at midnight, so each day of a branch is added up alone, and one that is
+    carried over counts from 00:00.
+    """
+    end = F.when(F.col("status_name") == "COMPLETED", F.col("completed_at")).when(F.col("status_name") == "CANCELED", F.col("canceled_at"))
+    spans = orders.select("branch_id", F.col("created_at").alias("start"), end.alias("end")).where("branch_id is not null and end > start")
+    days = spans.withColumn("day", F.explode(F.sequence(F.to_date("start"), F.to_date(F.col("end") - F.expr("interval 1 microsecond")))))
+    opens, closes = F.greatest("start", F.col("day").cast("timestamp")), F.least("end", F.date_add("day", 1).cast("timestamp"))
+    change = F.explode(F.array(F.struct(opens.alias("at"), F.lit(1).alias("by")), F.struct(closes.alias("at"), F.lit(-1).alias("by")))).alias("c")
+    # What opens and closes at one instant is added first.
+    changes = days.select("branch_id", "day", change).groupBy("branch_id", "day", F.col("c.at").alias("at")).agg(F.sum("c.by").alias("by"))
+    so_far = Window.partitionBy("branch_id", "day").orderBy("at")
+    return changes.withColumn("open", F.sum("by").over(so_far)).groupBy("branch_id", "day").agg(
+        F.max("open").alias("peak_open"), F.min_by("at", F.struct(-F.col("open"), "at")).alias("peak_at"))
+
+
+def peak_open_orders(star: Star) -> DataFrame:
+    """:func:`open_order_peaks` of all stored orders, to plan kitchen capacity."""
+    return open_order_peaks(star.orders)
+
+
 def _query(report):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
         return report(published_star(spark, data_dir))
@@ -150,3 +176,4 @@ guest_share_by_branch_query = _query(guest_share_by_branch)
 fulfilment_time_by_branch_query = _query(fulfilment_time_by_branch)
 fact_unresolved_lines_query = _query(fact_unresolved_lines)
 late_order_backfill_query = _query(late_order_backfill)
+peak_open_orders_query = _query(peak_open_orders)
