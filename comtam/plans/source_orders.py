@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,18 +37,23 @@ STATES = T.StructType([
 ])
 
 
-def last_states(states: DataFrame) -> DataFrame:
-    """Per order the state with the latest change: by source time (null first),
-    then deletes after updates after anything else, then by offset."""
-    return keep_best(states, ["order_id"], [F.col("changed_ms"), F.col("change"), F.col("offset")])
+def place_of_change() -> list[Column]:
+    """Where a decoded message stands in the order of changes."""
+    kind = F.when(F.col("__op") == "d", DELETE).when(F.col("__op") == "u", 1).otherwise(0)
+    return [F.col("__source_ts_ms").alias("changed_ms"), kind.alias("change"), F.col("offset")]
+
+
+def last_states(states: DataFrame, key: str = "order_id") -> DataFrame:
+    """Per order (or other ``key``) the state with the latest change: by source
+    time (null first), then deletes after updates after anything else, then by
+    offset."""
+    return keep_best(states, [key], [F.col("changed_ms"), F.col("change"), F.col("offset")])
 
 
 def order_states(messages: DataFrame) -> DataFrame:
     """The last state of each order in ``messages``; messages without a readable
     value or an order id are passed over."""
-    kind = F.when(F.col("__op") == "d", DELETE).when(F.col("__op") == "u", 1).otherwise(0)
-    states = decode_order_messages(messages).where("parsed and order_id is not null").select(
-        *MIRROR.fieldNames(), F.col("__source_ts_ms").alias("changed_ms"), kind.alias("change"), "offset")
+    states = decode_order_messages(messages).where("parsed and order_id is not null").select(*MIRROR.fieldNames(), *place_of_change())
     return last_states(states)
 
 

@@ -15,8 +15,9 @@ that read their target are staged first. Updates assume one writer per table.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -153,6 +154,22 @@ class Lakehouse:
         else:
             raise ValueError(mode)
 
+    def replace_days(self, df: DataFrame, name: str, ts_col: str, days: Iterable[dt.date | None]) -> None:
+        """Replace what a day-partitioned table holds of ``days`` (``None``: rows
+        without a day) by ``df``, which has rows of these days only. Unlike a
+        partition overwrite it also empties a day that has no rows any more."""
+        laid = self.with_event_day(df, ts_col).hint("rebalance", self.EVENT_DAY)
+        staging = self._stage(laid, name, [self.EVENT_DAY])
+        new = self.spark.read.schema(laid.schema).parquet(staging)
+        filled = {r[0] for r in new.select(self.EVENT_DAY).distinct().collect()}
+        self.overwrite_partitions(new, name, [self.EVENT_DAY], staged=False)
+        stored = {f.partition for f in self.files(name)}
+        for day in set(days) - filled:
+            partition = f"{self.EVENT_DAY}={day or '__HIVE_DEFAULT_PARTITION__'}"
+            if partition in stored:
+                new.drop(self.EVENT_DAY).limit(0).write.mode("overwrite").parquet(f"{self.path(name)}/{partition}")
+        remove_own_path(self.spark, staging)
+
     def read_by_day(self, name: str, schema: T.StructType, days=None) -> DataFrame:
         """Read a day-partitioned table, optionally only some days (partition
         pruning; ``None`` stands for rows without a day), without the
