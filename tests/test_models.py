@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from comtam.plans import approx, models
+from comtam.plans import approx, customer_features, models
 from comtam.plans.reports import line_revenue
 from comtam.plans.star import published_star
 
@@ -68,3 +68,13 @@ def test_cancellation_auc_at_larger_scale(spark, data_root):
     neg = sorted(r.p_cancel for r in scored if r.y == 0)
     auc = sum(bisect.bisect_left(neg, x) + 0.5 * (bisect.bisect_right(neg, x) - bisect.bisect_left(neg, x)) for x in pos)
     assert auc / (len(pos) * len(neg)) >= 0.6
+
+
+def test_customers_who_order_again_rank_higher(spark, data_root):
+    orders = published_star(spark, os.path.join(data_root, "sf0.1")).orders
+    labels = customer_features.behaviour_before(orders, "2024-05-01 00:00:00").select("customer_id", "label")
+    scored = customer_features.repeat_order_model(orders).join(labels, "customer_id").toPandas()
+    assert len(scored) >= 400
+    ranks, again = scored.p_return.rank(), scored.label == 1
+    auc = (ranks[again].mean() - (again.sum() + 1) / 2) / (~again).sum()
+    assert auc >= 0.65

@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from comtam.plans import approx, baskets, changes, orders, quality, reference_sql
+from comtam.plans import approx, baskets, changes, customer_features, orders, quality, reconciliation, reference_sql
 from comtam.plans.silver import silver_order_items_query, silver_orders_query
 from comtam.plans.star import Star
 
@@ -33,6 +33,8 @@ QUERIES = {
     "snapshot_diff": quality.snapshot_diff,
     "stale_snapshot_rows": quality.stale_snapshot_rows,
     "shared_phone_customers": quality.shared_phone_customers,
+    "customer_feature_history": customer_features.customer_feature_history_query,
+    "message_schema_drift": reconciliation.message_schema_drift_query,
     "cdc_unwrap": changes.cdc_unwrap,
     "cdc_delete_rewrite": changes.cdc_delete_rewrite,
     "cdc_table_route": changes.cdc_table_route,
