@@ -40,7 +40,7 @@ def _gold_dimension(entity: str) -> Callable[[Lakehouse, dt.date], None]:
 
 def fact_order_line(lake: Lakehouse, day: dt.date) -> None:
     """Rebuild the fact for the event days of what landed on ``day``."""
-    landed = LandedSources.in_bronze(lake, day)
+    landed = LandedSources.in_bronze(lake, [day])
     rebuild_fact_days(lake, touched_event_days(landed.event_dates, [day]))
 
 
