@@ -46,6 +46,6 @@ def compact_days(lake: Lakehouse, table: str, schema: T.StructType, column: str
         return rows.repartition(sum(needed[day] for day in days), column, place)
 
     staged = lake._stage(lake.read(table, schema).where(F.col(column).isin(days)), table, [column])
-    lake.overwrite_partitions(packed(lake.spark.read.schema(schema).parquet(staged)), table, [column], staged=False)
+    lake.overwrite_partitions(packed(lake.spark.read.schema(schema).parquet(staged)), table, [column])
     remove_own_path(lake.spark, staged)
     return days

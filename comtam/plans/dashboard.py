@@ -99,7 +99,7 @@ def refresh_sales_summary(lake: Lakehouse) -> list[dt.date]:
     days = sorted(day for day, files in now.items() if seen.get(day) != files)
     if not days:
         return []
-    lake.overwrite_partitions(_sales_parts(lake, days).repartition("event_day"), PARTS_TABLE, ["event_day"], staged=False)
+    lake.overwrite_partitions(_sales_parts(lake, days).repartition("event_day"), PARTS_TABLE, ["event_day"])
     starts = {
         "day": days, "week": sorted({d - dt.timedelta(d.weekday()) for d in days}), "month": sorted({d.replace(day=1) for d in days}),
     }
@@ -108,6 +108,6 @@ def refresh_sales_summary(lake: Lakehouse) -> list[dt.date]:
     needed = sorted({d for d in stored if d - dt.timedelta(d.weekday()) in starts["week"] or d.replace(day=1) in starts["month"]})
     parts = lake.read(PARTS_TABLE, _PARTS).where(F.col("event_day").isin(needed))
     summary = _summarise(parts, starts).select(_SUMMARY.fieldNames())
-    lake.overwrite_partitions(summary.repartition("period", "period_start"), SUMMARY_TABLE, ["period", "period_start"], staged=False)
+    lake.overwrite_partitions(summary.repartition("period", "period_start"), SUMMARY_TABLE, ["period", "period_start"])
     lake.overwrite(lake.spark.createDataFrame(sorted(now.items()), _SEEN).coalesce(1), SEEN_TABLE, staged=False)
     return days

@@ -133,7 +133,7 @@ def message_quarantine(spark: SparkSession, data_dir: str, lake_root: str | None
     arrival day, and return it. Silver tables are not touched."""
     lake = Lakehouse(spark, lake_root or new_run_dir(spark, "quarantine"))
     rows = quarantine_rows(read_order_log(spark, data_dir), read_item_log(spark, data_dir))
-    lake.overwrite_partitions(rows.hint("rebalance", "ingest_date"), QUARANTINE_TABLE, ["ingest_date"], staged=False)
+    lake.overwrite_partitions(rows.hint("rebalance", "ingest_date"), QUARANTINE_TABLE, ["ingest_date"])
     return lake.read(QUARANTINE_TABLE, QUARANTINE_SCHEMA).select(*QUARANTINE_SCHEMA.fieldNames())
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +30,14 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def side_by_side(*calls: Callable[[], object]) -> list:
+    """Run independent stages as concurrent Spark jobs; return their results
+    in order and re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=min(max(len(calls), 1), 8)) as pool:
+        futures = [pool.submit(c) for c in calls]
+        return [f.result() for f in futures]
+
+
 def fs_path(spark: SparkSession, path: str):
     """The Hadoop file system and path object for ``path``."""
     jvm = spark.sparkContext._jvm

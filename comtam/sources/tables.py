@@ -9,8 +9,8 @@ one of the methods here:
   (dynamic partition overwrite);
 * ``append``: add rows.
 
-Reading a table and overwriting it in the same job would empty it, so merges
-that read their target are staged first. Updates assume one writer per table.
+Replacing a whole table in the job that reads it would empty it, so merges that
+do this are staged first; replacing single partitions is safe. Updates assume one writer per table.
 """
 
 from __future__ import annotations
@@ -109,22 +109,16 @@ class Lakehouse:
         writer.parquet(self.path(name))
         remove_own_path(self.spark, staging)
 
-    def overwrite_partitions(self, df: DataFrame, name: str, partition_by: Sequence[str], staged: bool = True) -> None:
+    def overwrite_partitions(self, df: DataFrame, name: str, partition_by: Sequence[str]) -> None:
         """Replace only the partitions present in ``df``; others stay. An empty
-        ``df`` changes nothing."""
-        source = df
-        staging = None
-        if staged and self.exists(name):
-            staging = self._stage(df, name, partition_by)
-            source = self.spark.read.schema(df.schema).parquet(staging)
+        ``df`` changes nothing. ``df`` may read the partitions it replaces: Spark
+        moves new files in only after all of them are written."""
         (
-            source.write.mode("overwrite")
+            df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(self.path(name))
         )
-        if staging:
-            remove_own_path(self.spark, staging)
 
     def append(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
         writer = df.write.mode("append")
@@ -162,7 +156,7 @@ class Lakehouse:
         staging = self._stage(laid, name, [self.EVENT_DAY])
         new = self.spark.read.schema(laid.schema).parquet(staging)
         filled = {r[0] for r in new.select(self.EVENT_DAY).distinct().collect()}
-        self.overwrite_partitions(new, name, [self.EVENT_DAY], staged=False)
+        self.overwrite_partitions(new, name, [self.EVENT_DAY])
         stored = {f.partition for f in self.files(name)}
         for day in set(days) - filled:
             partition = f"{self.EVENT_DAY}={day or '__HIVE_DEFAULT_PARTITION__'}"
