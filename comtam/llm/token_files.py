@@ -30,6 +30,7 @@ from comtam.llm.words import utf8_pieces
 VOCABULARY = "word_bpe_49k.json"
 END = 1
 SHARD_TOKENS = 1 << 21
+FILE_SHARDS = 64  # some 200 MB; a file is read as one row
 BLOCK_BITS = 1 << 15
 
 _MAGIC = b"TOKWM1"
@@ -193,9 +194,12 @@ def word_encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
-def write_token_files(documents: DataFrame, definition: str, path: str, end: int = END) -> None:
+def write_token_files(
+    documents: DataFrame, definition: str, path: str, end: int = END, shard_tokens: int = SHARD_TOKENS, file_shards: int = FILE_SHARDS
+) -> None:
     """Encode whole texts and write their ids, each document's followed by
-    ``end``, as shards into the new folder ``path``, ascending by doc_id.
+    ``end``, as shards into the new folder ``path``, ascending by doc_id. A shard
+    ends with the document that fills ``shard_tokens``, a file after ``file_shards``.
 
     ``definition`` is the JSON of a tokenizer that ignores case and white space. A null
     text is empty. Rows with equal doc_id stand in the order of their texts; a
@@ -221,7 +225,7 @@ def write_token_files(documents: DataFrame, definition: str, path: str, end: int
                     held.append(np.append(encoder.encode(text or ""), np.uint32(end)))
                     doc_ids.append(doc_id)
                     size += len(held[-1])
-                    if size >= SHARD_TOKENS:
+                    if size >= shard_tokens:
                         yield shard()
                         size = 0
         if held:
@@ -229,7 +233,7 @@ def write_token_files(documents: DataFrame, definition: str, path: str, end: int
 
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
     ordered = documents.select(key.alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(pack, "shard binary").select(F.col("shard").cast("string")).write.option("lineSep", "\0").text(path)
+    ordered.mapInArrow(pack, "shard binary").select(F.col("shard").cast("string")).write.options(lineSep="\0", maxRecordsPerFile=file_shards).text(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -254,6 +258,17 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return files.mapInArrow(read, "file string, place int, first long, last long, before long, doc_id long, n_tokens long, ids_crc32 long")
 
 
+def with_starts(found: DataFrame) -> DataFrame:
+    """doc_id, start (ids of all documents before), n_tokens and ids_crc32 of the
+    documents that :func:`read_token_files` found, which are read twice."""
+    # One row for each shard of millions of tokens, so their running total is cheap.
+    shards = found.groupBy("file", "place", "first", "last").agg(F.sum("n_tokens").alias("tokens"))
+    total = F.sum("tokens").over(Window.orderBy("first", "last", "file", "place").rowsBetween(Window.unboundedPreceding, -1))
+    shards = shards.select("file", "place", F.coalesce(total, F.lit(0)).alias("offset"))
+    return found.join(shards, ["file", "place"]).select(
+        F.when(F.col("doc_id") > -(2**63), F.col("doc_id")).alias("doc_id"), (F.col("offset") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
+
+
 def document_token_files(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Write the documents in ``folder`` to token files and list what these
     hold: doc_id, start (ids of all documents before), n_tokens, ids_crc32."""
@@ -261,10 +276,4 @@ def document_token_files(spark: SparkSession, folder: str, tokenizer: str | None
         definition = file.read()
     staging = Staging(spark, "token-files")
     write_token_files(spark.read.parquet(f"{folder}/documents.parquet"), definition, f"{staging.root}/files")
-    found = staging.table(read_token_files(spark, f"{staging.root}/files"), "documents")
-    # One row for each shard of millions of tokens, so their running total is cheap.
-    shards = found.groupBy("file", "place", "first", "last").agg(F.sum("n_tokens").alias("tokens"))
-    total = F.sum("tokens").over(Window.orderBy("first", "last", "file", "place").rowsBetween(Window.unboundedPreceding, -1))
-    shards = shards.select("file", "place", F.coalesce(total, F.lit(0)).alias("offset"))
-    return found.join(shards, ["file", "place"]).select(
-        F.when(F.col("doc_id") > -(2**63), F.col("doc_id")).alias("doc_id"), (F.col("offset") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
+    return with_starts(staging.table(read_token_files(spark, f"{staging.root}/files"), "documents"))

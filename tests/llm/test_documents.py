@@ -299,6 +299,31 @@ def test_token_files(spark, documents, texts, tmp_path):
         assert (found[k].n_tokens, found[k].ids_crc32) == (len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
 
 
+def test_many_token_files_for_one_range(spark, tmp_path):
+    rows = spark.createDataFrame([(i, "one two three " * (i % 4)) for i in range(40)], "doc_id long, text string").coalesce(1)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY), encoding="utf-8") as file:
+        token_files.write_token_files(rows, file.read(), str(tmp_path / "t"), shard_tokens=20, file_shards=2)
+    found = token_files.read_token_files(spark, str(tmp_path / "t"))
+    parts = [name.name.split("-")[1] for name in (tmp_path / "t").glob("part-*")]
+    assert len(parts) > len(set(parts))
+    start = 0
+    for row in token_files.with_starts(found).orderBy("doc_id").collect():
+        assert (row.start, row.n_tokens) == (start, 3 * (row.doc_id % 4) + 1)
+        start += row.n_tokens
+    assert start == 40 + 3 * 60
+
+
+def test_items_with_a_common_phrase(spark):
+    """Items that share a long phrase: a document holds only the one it contains whole."""
+    phrase = " ".join(f"shared{i}" for i in range(12))
+    own = [" ".join(f"item{k}word{i}" for i in range(20)) for k in range(30)]
+    items = spark.createDataFrame([(k, f"{phrase} {text}") for k, text in enumerate(own)], "item_id long, text string")
+    documents = spark.createDataFrame(
+        [(k, f"before it {phrase} {own[k]} and after") for k in range(5)] + [(9, f"only {phrase} here"), (10, None), (11, "")], "doc_id long, text string")
+    found = decontamination.find_items(documents, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.containment) for r in found) == [(k, k, 1.0) for k in range(5)]
+
+
 def test_wavelet_queries():
     ids = np.random.default_rng(0).integers(0, 300, 70_000).astype(np.uint32)
     shard = token_files.TokenShard(token_files.TokenShard.pack(np.array([4, 9]), np.array([1, 69_999]), ids))
