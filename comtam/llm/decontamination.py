@@ -142,12 +142,14 @@ def find_items(documents: DataFrame, items: DataFrame, containment: float = CONT
     )
     shingles = index.select("item_id", F.explode("shingles").alias("shingle")).distinct()
     total = shingles.groupBy("item_id").agg(F.count("*").alias("size"))
+    # Only the shingles of candidates are looked up, so a phrase of many items costs nothing extra.
+    found = _shared_shingles(documents, candidates, shingles).distinct()
     shared = (
-        _shared_shingles(documents, candidates, shingles).distinct()
-        .join(shingles, "shingle").groupBy("doc_id", "item_id").agg(F.count("*").alias("shared"))
+        candidates.join(shingles, "item_id").join(found, ["doc_id", "shingle"])
+        .groupBy("doc_id", "item_id").agg(F.count("*").alias("shared"))
     )
     return (
-        shared.join(candidates, ["doc_id", "item_id"], "left_semi").join(total, "item_id")
+        shared.join(total, "item_id")
         .select("doc_id", "item_id", (F.col("shared") / F.col("size")).alias("containment"))
         .where(F.col("containment") >= containment)
     )
