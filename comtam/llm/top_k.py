@@ -42,14 +42,31 @@ def _blocks(vectors: DataFrame, rows: int, name: str) -> tuple[DataFrame, int]:
         data = table["vector"].combine_chunks().flatten().to_numpy()
         yield pa.record_batch({
             name: pa.array([key[0].as_py()]), "width": pa.array([key[1].as_py()], pa.int32()),
-            f"{name}_ids": pa.array([table["id"].to_numpy().tobytes()], pa.binary()), f"{name}_data": pa.array([data.tobytes()], pa.binary()),
+            f"{name}_ids": pa.array([table["id"].to_numpy().tobytes()], pa.binary()), f"{name}_data": pa.array([_narrow(data).tobytes()], pa.binary()),
         })
 
     return dealt.groupBy("block", "width").applyInArrow(pack, f"{name} long, width int, {name}_ids binary, {name}_data binary"), number
 
 
-def _matrix(data: bytes, width: int) -> np.ndarray:
-    return np.frombuffer(data, np.int64).reshape(-1, width) if width else np.zeros((0, 0), np.int64)
+def _narrow(data: np.ndarray) -> np.ndarray:
+    """Whole numbers in the smallest type that holds them all."""
+    low, high = data.min(initial=0), data.max(initial=0)
+    return data.astype(next(t for t in (np.int8, np.int16, np.int32, np.int64) if np.iinfo(t).min <= low and high <= np.iinfo(t).max))
+
+
+def _matrix(data: bytes, rows: int, width: int) -> np.ndarray:
+    """The ``rows`` vectors of a block, from numbers of any type of ``_narrow``."""
+    return np.frombuffer(data, f"i{len(data) // (rows * width)}").reshape(rows, width).astype(np.int64)
+
+
+def _pairs(v: DataFrame, q: DataFrame, v_number: int, q_number: int) -> DataFrame:
+    """Every block of vectors beside every block of queries of the same width.
+
+    Both sides are shuffled. A broadcast would take the blocks of one side,
+    copied for each block of the other, through the driver.
+    """
+    each = lambda number: F.explode(F.sequence(F.lit(0), F.lit(number - 1)).cast("array<long>"))
+    return v.withColumn("q", each(q_number)).join(q.withColumn("v", each(v_number)).hint("merge"), ["v", "q", "width"])
 
 
 def _partial_scores(queries: np.ndarray, vectors: np.ndarray) -> list[np.ndarray]:
@@ -76,7 +93,7 @@ def _list_heads(pairs: DataFrame, k: int) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 query_ids, ids = (np.frombuffer(row[x], np.int64) for x in ("q_ids", "v_ids"))
-                for part, scores in enumerate(_partial_scores(_matrix(row["q_data"], row["width"]), _matrix(row["v_data"], row["width"]))):
+                for part, scores in enumerate(_partial_scores(_matrix(row["q_data"], len(query_ids), row["width"]), _matrix(row["v_data"], len(ids), row["width"]))):
                     own = query_ids[:, None] == ids[None, :] if len(np.intersect1d(query_ids, ids)) else None
                     lowest = scores.min(axis=1)
                     if own is not None:
@@ -112,11 +129,11 @@ def _resolve(pairs: DataFrame, k: int) -> DataFrame:
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                ids = np.frombuffer(row["v_ids"], np.int64)
+                query_ids, ids = (np.frombuffer(row[x], np.int64) for x in ("q_ids", "v_ids"))
                 limits = {x["query"]: (x["bound"], x["lowest"]) for x in row["bounds"]}
-                scores = _partial_scores(_matrix(row["q_data"], row["width"]), _matrix(row["v_data"], row["width"]))
+                scores = _partial_scores(_matrix(row["q_data"], len(query_ids), row["width"]), _matrix(row["v_data"], len(ids), row["width"]))
                 out: list[tuple[np.ndarray, ...]] = []
-                for place, query in enumerate(np.frombuffer(row["q_ids"], np.int64).tolist()):
+                for place, query in enumerate(query_ids.tolist()):
                     if query not in limits:
                         continue
                     bound, lowest = limits[query]
@@ -149,13 +166,11 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     whole = staging.table(whole.groupBy("id").agg(F.min("vector").alias("vector")), "vectors")
     asked = whole.join(queries.select("id").distinct(), "id", "left_semi")
     (v, v_number), (q, q_number) = _blocks(whole, BLOCK_VECTORS, "v"), _blocks(asked, BLOCK_QUERIES, "q")
-    v = staging.table(v, "blocks").withColumn("q", F.explode(F.sequence(F.lit(0), F.lit(q_number - 1)).cast("array<long>")))
-    q = staging.table(q, "queries")
-    each = lambda q: q.withColumn("v", F.explode(F.sequence(F.lit(0), F.lit(v_number - 1)).cast("array<long>")))
-    bounds = staging.table(_bounds(staging.table(_list_heads(v.join(each(q), ["v", "q", "width"]), k), "heads"), k), "bounds")
+    v, q = staging.table(v, "blocks"), staging.table(q, "queries")
+    bounds = staging.table(_bounds(staging.table(_list_heads(_pairs(v, q, v_number, q_number), k), "heads"), k), "bounds")
     own = asked.select("id", F.pmod(F.xxhash64("id"), F.lit(q_number)).alias("q"), F.size("vector").alias("width"))
     bounds = bounds.join(own, bounds["query"] == own["id"]).groupBy("q", "width").agg(F.collect_list(F.struct("query", "bound", "lowest")).alias("bounds"))
-    found = _resolve(v.join(each(q.join(bounds, ["q", "width"])), ["v", "q", "width"]), k)
+    found = _resolve(_pairs(v, q.join(bounds, ["q", "width"]), v_number, q_number), k)
     best = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))
     return best.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
