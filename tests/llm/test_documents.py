@@ -140,6 +140,26 @@ def test_languages_of_repeated_texts(spark):
     assert all(r.lang == r.lang_pred for r in language_id.predict_languages(asked, language_id.fit_languages(learned)).collect())
 
 
+def test_language_fits_are_small_jobs(spark):
+    """Each pass of a fit reads one partition, however many the shuffles have."""
+    said = {"en": "the cat and the dog walked with the children", "de": "der hund und die katze gehen mit den kindern"}
+    learned = spark.createDataFrame([(f"{text} {k}", lang) for lang, text in said.items() for k in range(30)], "text string, lang string")
+    settings = {"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup(None))
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        language_id.fit_languages(learned)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    stages = [tracker.getStageInfo(s) for job in set(tracker.getJobIdsForGroup(None)) - earlier for s in tracker.getJobInfo(job).stageIds]
+    passes = [s.numTasks for s in stages if s and s.name.startswith("treeAggregate")]
+    assert passes and set(passes) == {1}
+
+
 def test_benchmark_items_in_long_documents(spark):
     rnd = random.Random(3)
     made = lambda n: [f"w{rnd.randint(0, 10**6)}" for _ in range(n)]
