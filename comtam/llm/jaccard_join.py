@@ -22,8 +22,8 @@ they only decide how much is read.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,7 @@ from comtam.llm.words import shingle_sets
 PART, WHOLE = 3, 4
 SKETCH_BITS = 20
 LIST_PART = 8192
+SEARCHED_ENTRIES = 1 << 19  # looked at together by one task, or those of one query
 SIZE_LEVELS = 8  # of set sizes, for each doubling; a list is searched by level
 _SETS = "doc_id long, n_shingles long, print binary, rare binary"
 
@@ -166,8 +167,8 @@ def search_lists(lists: list[np.ndarray], needed: int) -> list[int]:
     """The ids that occur in at least ``needed`` of the ascending ``lists``.
 
     The longest lists, up to ``needed - 1`` of them, aren't read through: an id
-    must also occur in the others. Those are merged with a heap, and what
-    occurs in them often enough is looked up in the long ones by binary search.
+    must also occur in the others. Those are merged by sorting, and what occurs
+    in them often enough is looked up in the long ones by binary search.
     """
     lists = sorted(lists, key=len)
     long = 0
@@ -175,29 +176,14 @@ def search_lists(lists: list[np.ndarray], needed: int) -> list[int]:
     while long < needed - 1 and len(lists[-1 - long]) > 8 * (1 + len(lists[0])):
         long += 1
     short, long_lists = lists[: len(lists) - long], lists[len(lists) - long :]
-    found: list[int] = []
-    last, count = None, 0
-
-    def settle() -> None:
-        total = count
-        if last is None or total < needed - len(long_lists):
-            return
-        for k, entries in enumerate(long_lists):
-            if total + len(long_lists) - k < needed:
-                return
-            at = int(np.searchsorted(entries, last))
-            total += at < len(entries) and int(entries[at]) == last
-        if total >= needed:
-            found.append(last)
-
-    for value in heapq.merge(*(x.tolist() for x in short)):
-        if value == last:
-            count += 1
-        else:
-            settle()
-            last, count = value, 1
-    settle()
-    return found
+    found, count = np.unique(np.concatenate(short), return_counts=True)
+    for k, entries in enumerate([*long_lists, None]):
+        likely = count + len(long_lists) - k >= needed
+        found, count = found[likely], count[likely]
+        if entries is None or not len(found):
+            break
+        count = count + (entries[np.minimum(np.searchsorted(entries, found), len(entries) - 1)] == found)
+    return found.tolist()
 
 
 def _search(queries: DataFrame) -> DataFrame:
@@ -209,44 +195,61 @@ def _search(queries: DataFrame) -> DataFrame:
     so one of them meets the other in half of these lists or more.
     """
 
-    def partners(rows: list[dict]) -> Iterator[tuple[int, int]]:
-        query, n, own = rows[0]["query"], rows[0]["size"], rows[0]["own"]
-        ids = [np.asarray(x["ids"], np.int64) for x in rows]
-        size = np.concatenate([np.asarray(x["sizes"], np.int64) for x in rows])
-        group = np.concatenate([np.asarray(x["groups"], np.int64) for x in rows])
-        every, at = np.unique(np.concatenate(ids), return_index=True)
-        size, group = size[at], group[at]
+    def partners(rows: pa.RecordBatch, starts: np.ndarray) -> pa.RecordBatch:
+        """The partners of whole queries, of which one begins at each of ``starts``."""
+        query, n, own, skipped = (rows.column(c).to_numpy() for c in ("query", "size", "own", "skipped"))
+        ids, size, group = (rows.column(c).flatten().to_numpy() for c in ("ids", "sizes", "groups"))
+        lists = np.diff(np.append(starts, rows.num_rows))
+        row = np.repeat(np.arange(rows.num_rows), rows.column("ids").value_lengths().to_numpy())
+        # What can't be a partner goes before anything is counted.
+        n = n[row]
+        fits = (group != own[row]) & (ids != query[row]) & (WHOLE * np.minimum(n, size) >= PART * np.maximum(n, size))
+        ids, size, n, row = ids[fits], size[fits], n[fits], row[fits]
         shared = needed_overlap(n, size)
         # Beyond the rare elements of one of the two, the rest of that one can meet.
         least = np.maximum(1, np.minimum(shared - n + rare_length(n), shared - size + rare_length(size)))
-        least = np.maximum(-(-least // 2), least - rows[0]["skipped"])
-        fits = (group != own) & (every != query) & (WHOLE * np.minimum(n, size) >= PART * np.maximum(n, size)) & (least <= len(rows))
-        if not fits.any():
-            return
-        every, least = every[fits], least[fits]
-        kept = [np.sort(x[np.isin(x, every)]) for x in ids]
-        kept = [x for x in kept if len(x)]
-        need = dict(zip(every.tolist(), least.tolist(), strict=True))
-        lowest = int(least.min())
-        if lowest > len(kept):
-            return
-        for other in search_lists(kept, lowest):
-            if need[other] == lowest or sum(int(np.searchsorted(x, other, "right") > np.searchsorted(x, other)) for x in kept) >= need[other]:
-                yield (query, other)
+        least = np.maximum(-(-least // 2), least - skipped[row])
+        fits = least <= np.repeat(lists, lists)[row]
+        ids, least, row = ids[fits], least[fits], row[fits]
+
+        a, b = [], []
+        bounds = np.searchsorted(row, np.append(starts, rows.num_rows))
+        for first, start, end in zip(starts, bounds[:-1], bounds[1:], strict=True):
+            if start == end:
+                continue
+            own_ids, own_least = ids[start:end], least[start:end]
+            kept = [np.sort(x) for x in np.split(own_ids, np.flatnonzero(np.diff(row[start:end])) + 1)]
+            lowest = int(own_least.min())
+            if lowest > len(kept):
+                continue
+            found = np.array(search_lists(kept, lowest), np.int64)
+            if len(found) and own_least.max() > lowest:
+                order = np.lexsort((own_least, own_ids))
+                own_ids, own_least = own_ids[order], own_least[order]
+                at = np.searchsorted(own_ids, found)
+                found = found[np.searchsorted(own_ids, found, "right") - at >= own_least[at]]
+            a.append(np.full(len(found), query[first]))
+            b.append(found)
+        none = [np.zeros(0, np.int64)]
+        return pa.record_batch({"a": pa.array(np.concatenate(a or none)), "b": pa.array(np.concatenate(b or none))})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[dict] = []
-        for batch in batches:
-            found: list[tuple[int, int]] = []
-            for row in batch.to_pylist():
-                if rows and (row["query"], row["size"], row["part"]) != (rows[0]["query"], rows[0]["size"], rows[0]["part"]):
-                    found += partners(rows)
-                    rows = []
-                rows.append(row)
-            if found:
-                yield pa.record_batch({"a": pa.array([x[0] for x in found], pa.int64()), "b": pa.array([x[1] for x in found], pa.int64())})
-        found = [*partners(rows)] if rows else []
-        yield pa.record_batch({"a": pa.array([x[0] for x in found], pa.int64()), "b": pa.array([x[1] for x in found], pa.int64())})
+        held = None
+        for batch in chain(batches, [None]):
+            rows = held if batch is None else batch if held is None else pa.concat_batches([held, batch])
+            if rows is None or not rows.num_rows:
+                continue
+            new = np.ones(rows.num_rows, dtype=bool)
+            new[1:] = np.any([np.diff(rows.column(c).to_numpy()) != 0 for c in ("query", "size", "part")], axis=0)
+            starts = np.append(np.flatnonzero(new), rows.num_rows)
+            if batch is not None:  # the last query may go on in the next batch
+                held, starts = rows.slice(starts[-2]), starts[:-1]
+            entries = np.append(0, np.cumsum(rows.column("ids").value_lengths().to_numpy()))[starts]
+            first = 0
+            while first < len(starts) - 1:
+                last = max(first + 1, int(np.searchsorted(entries, entries[first] + SEARCHED_ENTRIES, "right")) - 1)
+                yield partners(rows.slice(starts[first], starts[last] - starts[first]), starts[first:last] - starts[first])
+                first = last
 
     return queries.repartition("query", "part").sortWithinPartitions("query", "size", "part").mapInArrow(search, "a long, b long")
 

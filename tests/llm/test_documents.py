@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -105,6 +106,35 @@ def test_list_search_counts_occurrences():
         assert jaccard_join.search_lists(lists, needed) == [k for k, n in sorted(Counter(x for v in lists for x in v.tolist()).items()) if n >= needed]
 
 
+def test_list_search_costs_less_than_a_heap_sort():
+    rnd = np.random.default_rng(5)
+    lists = [np.unique(rnd.integers(0, 1 << 40, 50_000)) for _ in range(30)]
+
+    def seconds(call):
+        took = []
+        for _ in range(3):
+            start = time.perf_counter()
+            call()
+            took.append(time.perf_counter() - start)
+        return min(took)
+
+    assert seconds(lambda: jaccard_join.search_lists(lists, 3)) < seconds(lambda: np.sort(np.concatenate(lists), kind="heapsort"))
+
+
+def test_search_of_lists_cut_into_batches(spark):
+    """The lists of one document may come in several Arrow batches."""
+    partner = lambda k: [1000 + k, 2000 + k % 2, k]
+    rows = [(q, 40, q, 0, 0, [*partner(q), 77], [40] * 4, [*partner(q), 77]) for q in range(9) for _ in range(7)]
+    queries = spark.createDataFrame(rows, "query long, size long, own long, skipped long, part long, ids array<long>, sizes array<long>, groups array<long>")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        found = rows_of(jaccard_join._search(queries))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert found == sorted(((q, p) for q in range(9) for p in (1000 + q, 2000 + q % 2, 77)), key=repr)
+
+
 def test_empty_tables(spark, documents):
     none = documents.where("false")
     items = spark.createDataFrame([], "item_id long, text string")
