@@ -14,7 +14,7 @@ import base64
 import hashlib
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -202,12 +202,26 @@ class TextEncoder:
         return [join_slices(self.ids, self.starts, units) for units in found]
 
 
-@lru_cache(maxsize=1)
 def text_encoder(ranks: bytes) -> TextEncoder:
-    """The encoder of this process, which later tasks find warm."""
     return TextEncoder(BytePairs(read_ranks(ranks)))
 
 
+class SharedRanks:
+    """A .tiktoken file to broadcast, with the encoder of each process that reads it.
+
+    Later tasks of a job find the encoder warm. It goes with the broadcast value,
+    which a Python worker drops at its first task of another job, so the units
+    that it remembers take no memory from other work.
+    """
+
+    def __init__(self, ranks: bytes):
+        self.ranks = ranks
+
+    @cached_property
+    def encoder(self) -> TextEncoder:
+        return text_encoder(self.ranks)
+
+
 def encode_texts(documents: DataFrame, ranks: bytes) -> DataFrame:
     """``documents`` with their texts' ``ids`` (array of int) in place of a
     column of that name, by the ranks in the .tiktoken file ``ranks``. A null
@@ -217,13 +231,13 @@ def encode_texts(documents: DataFrame, ranks: bytes) -> DataFrame:
 
 
 def _with_ids(documents: DataFrame, ranks: bytes, fields: str, columns) -> DataFrame:
-    shared = documents.sparkSession.sparkContext.broadcast(ranks)
+    shared = documents.sparkSession.sparkContext.broadcast(SharedRanks(ranks))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema) + ", " + fields
     at = documents.columns.index("text")
     names = [x.split()[0] for x in fields.split(", ")]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(shared.value)
+        encoder = shared.value.encoder
         for batch in batches:
             for first, _, offsets in utf8_pieces(batch.column(at)):
                 part = batch.slice(first, len(offsets) - 1)

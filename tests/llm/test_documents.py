@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from comtam.llm import (
@@ -336,6 +337,21 @@ def test_byte_pairs_as_the_library(documents, texts):
     assert all(found[k].ids == library.encode_ordinary(t or "") for k, t in texts)
 
 
+def test_encoders_go_with_their_job(spark, documents):
+    """Workers don't keep an encoder, with all it remembers, beyond the job that needs it."""
+
+    def held(batches):
+        import gc
+
+        gc.collect()
+        count = sum(type(x).__name__ == "TextEncoder" for x in gc.get_objects())
+        for batch in batches:
+            yield pa.record_batch({"encoders": pa.array([count] * batch.num_rows, pa.int64())})
+
+    assert byte_bpe.encode_texts(documents, byte_bpe.ranks_of()).where("size(ids) > 0").count()
+    assert {r.encoders for r in spark.range(0, 64, 1, 16).mapInArrow(held, "encoders long").collect()} == {0}
+
+
 def test_token_files(spark, documents, texts, tmp_path):
     from tokenizers import Tokenizer
 
